@@ -1,0 +1,28 @@
+"""Where jobs keep intermediate and scratch output: the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    A cluster names a shared folder there and it is used as is. Only a session
+    with none (a local test session) gets a fresh local folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="recallhouse-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder path under the checkpoint folder for one run's written tables."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
