@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -21,6 +23,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos", checkp
     """
     ordered = df.orderBy(*order)
     if checkpoint:
+        checkpoint_root(df.sparkSession)
         ordered = ordered.checkpoint(eager=True)
     tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright("_rid", _ROW_BITS),

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from .. import functions as fx
 from .. import rules
-from ..operators import conform, dedupe, marts, quality, reports, silver
-from ..sources import tables
+from ..operators import bronze, conform, dedupe, estimates, labels, marts, multisource, quality, reports, silver
+from ..session import scratch_path
+from ..sources import api, landing, records, tables
+from . import refresh
+from .warehouse import Warehouse
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,8 +309,8 @@ def top_state_burden(spark: SparkSession, folder: str, n: int = 15) -> DataFrame
 
 
 def dim_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The state dimension."""
-    return _dim(spark, folder)
+    """The state dimension, written as a table."""
+    return _written(spark, _dim(spark, folder), "dim_state")
 
 
 # ---------------------------------------------------------------- hazard-month
@@ -423,3 +426,134 @@ def headline(spark: SparkSession, folder: str) -> DataFrame:
     state_year = marts.gold_state_year(t.base, _dim(spark, folder))
     return reports.headline(snap, reports.top_firms_from_scorecard(scorecard, 1),
                             reports.top_state_burden(state_year, 1))
+
+
+# ---------------------------------------------------------------- label agreement and estimates
+
+def firm_key_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How firm keys collapse name variants, per canonical-firm label."""
+    return labels.firm_key_label_agreement(_raw(spark, folder))
+
+
+def nationwide_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived nationwide flag against the nationwide label."""
+    return labels.nationwide_label_agreement(_raw(spark, folder))
+
+
+def hazard_family_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived hazard tag against the hazard-family label."""
+    return labels.hazard_family_agreement(_raw(spark, folder))
+
+
+def approx_distinct_firms_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct firms per initiation year."""
+    return estimates.approx_distinct_firms_by_year(silver.clean_recalls(_raw(spark, folder)))
+
+
+def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th-percentile report lag per hazard tag."""
+    return estimates.approx_report_lag_quantiles(silver.clean_recalls(_raw(spark, folder)))
+
+
+# ---------------------------------------------------------------- API pages and landing
+
+def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per record of every usable API page."""
+    return api.scan_api_pages(tables.api_pages(spark, folder))
+
+
+def api_page_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """API pages that cannot be used, with the reason."""
+    return api.api_page_validation(tables.api_pages(spark, folder))
+
+
+def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """API records flattened to leaf-named columns."""
+    return api.scan_api_pages(tables.api_pages(spark, folder)).select(
+        "page_id", "position", "recall_number", "recalling_firm", "state", "fei_number")
+
+
+def landing_source_select(spark: SparkSession, folder: str, explicit_path: str | None = None) -> DataFrame:
+    """The landed file a run loads when none is named."""
+    return landing.landing_source_select(tables.landing_files(spark, folder), explicit_path)
+
+
+def multi_source_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned recall set over landed file records and API records."""
+    return multisource.multi_source_recalls(_raw(spark, folder), api.scan_api_pages(tables.api_pages(spark, folder)))
+
+
+# ---------------------------------------------------------------- written tables
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder under the session's checkpoint folder and read it back."""
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def bronze_enforcement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw record as recall number plus JSON payload, written as the bronze table."""
+    return _written(spark, bronze.bronze_enforcement(_raw(spark, folder)), "bronze_enforcement")
+
+
+def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records written as JSON Lines for replay, read back as text fields."""
+    target = scratch_path(spark, "raw-json")
+    records.sink_raw_json(_raw(spark, folder), target)
+    return records.replay_raw_json(spark, target)
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three silver tables from one deduped recall set; report their row counts."""
+    root = scratch_path(spark, "silver")
+    base = silver.clean_recalls(_raw(spark, folder))
+    base.write.mode("errorifexists").parquet(f"{root}/_recall_base")
+    base = spark.read.parquet(f"{root}/_recall_base")
+    outputs = {"recalls": silver.silver_recall(base), "firms": silver.silver_firm(base),
+               "exposure_rows": silver.silver_exposure(base)}
+    counts = []
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+        counts.append(spark.read.parquet(f"{root}/{name}").select(
+            *[(F.lit(1) if n == name else F.lit(0)).cast("long").alias(n) for n in outputs]))
+    stacked = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return stacked.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in outputs])
+
+
+def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.rebuild(_raw(spark, folder), tables.state_population(spark, folder))
+    return wh
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all eight warehouse tables; row count per table."""
+    return _warehouse(spark, folder).row_counts()
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the stored silver recall and bronze tables after a rebuild."""
+    return _warehouse(spark, folder).load_counts()
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild, then export the five reports as ordered CSV; data lines per report."""
+    wh = _warehouse(spark, folder)
+    return wh.export_reports(scratch_path(spark, "reports"))
+
+
+def warehouse_sql(spark: SparkSession, folder: str,
+                  query: str = ("SELECT r.hazard_tag, r.initiated_year, count(*) AS recalls, "
+                                "sum(r.is_class_i) AS class_i, count(DISTINCT r.firm_key) AS firms "
+                                "FROM silver_recall r WHERE r.initiated_year IS NOT NULL "
+                                "GROUP BY r.hazard_tag, r.initiated_year")) -> DataFrame:
+    """Rebuild, then run an ad-hoc SQL query over the warehouse views."""
+    return _warehouse(spark, folder).sql(query)
+
+
+def recall_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The full refresh over all raw records; one summary row."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    return refresh.run_refresh(wh, _raw(spark, folder), tables.state_population(spark, folder),
+                               scratch_path(spark, "reports"))

@@ -1,0 +1,92 @@
+"""A keyed table stored in hash buckets, where each batch rewrites only the buckets it touches.
+
+Layout under ``root``:
+
+* ``data/<version>/bucket=<b>/`` holds the full content of bucket b as of that version;
+* ``_commits/<version>/`` holds one JSON line per bucket the version rewrote,
+  plus any batch tags (such as merged file ids) recorded with it.
+
+A bucket's current content is its folder in the newest commit that lists it.
+A batch that fails before its commit leaves an uncommitted folder nobody
+reads; nothing is ever deleted or overwritten in place.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+@dataclass
+class BucketedTable:
+    spark: SparkSession
+    root: str
+    key: str
+    buckets: int = 64
+
+    def _commits_path(self) -> str:
+        return f"{self.root.rstrip('/')}/_commits"
+
+    def commits(self) -> DataFrame | None:
+        """One row per (version, bucket) or (version, tag) committed so far, or None before the first."""
+        try:
+            return self.spark.read.schema("version string, bucket int, tag string").option(
+                "recursiveFileLookup", True).json(self._commits_path())
+        except Exception:
+            return None
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        """Add the bucket column: a hash of the key (null keys share a bucket)."""
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+
+    def tags(self) -> DataFrame | None:
+        """Every tag recorded with a commit so far."""
+        c = self.commits()
+        return None if c is None else c.where(F.col("tag").isNotNull()).select("tag").distinct()
+
+    def current_paths(self, only: list[int] | None = None) -> list[str]:
+        """Folders holding the current content of each bucket (at most ``buckets`` paths)."""
+        c = self.commits()
+        if c is None:
+            return []
+        latest = c.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.max("version").alias("version"))
+        if only is not None:
+            latest = latest.where(F.col("bucket").isin(only))
+        rows = latest.collect()  # one row per bucket: bounded by the bucket count
+        return [f"{self.root.rstrip('/')}/data/{r['version']}/{BUCKET}={r['bucket']}" for r in rows]
+
+    def latest_tagged(self, prefix: str) -> str | None:
+        """The tag starting with ``prefix`` of the newest commit that has one."""
+        c = self.commits()
+        if c is None:
+            return None
+        row = (c.where(F.col("tag").startswith(prefix)).orderBy(F.col("version").desc()).select("tag").take(1))
+        return row[0]["tag"][len(prefix):] if row else None
+
+    def read(self, only: list[int] | None = None) -> DataFrame | None:
+        """The table's current rows (of the given buckets only, if asked), with their bucket; None when empty."""
+        paths = self.current_paths(only)
+        if not paths:
+            return None
+        return self.bucket_of(self.spark.read.parquet(*paths))
+
+    def new_version(self, prefix: str = "v") -> str:
+        """A fresh, sortable version name; ``prefix`` orders versions of successive batches."""
+        return f"{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+    def commit_buckets(self, rows: DataFrame, touched: list[int], tags: list[str] = (),
+                       version: str | None = None) -> str:
+        """Write the full new content of the touched buckets and commit it with the tags."""
+        version = version or self.new_version()
+        data = f"{self.root.rstrip('/')}/data/{version}"
+        rows.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(data)
+        entries = [(version, b, None) for b in touched] + [(version, None, t) for t in tags]
+        (self.spark.createDataFrame(entries, "version string, bucket int, tag string").coalesce(1)
+         .write.mode("errorifexists").json(f"{self._commits_path()}/{version}"))
+        return version
