@@ -58,6 +58,9 @@ def scan_api_pages(pages: DataFrame, record_schema: StructType = API_RECORD_SCHE
     records = usable.select("page_id", F.posexplode("results").alias("position", "record"))
     parsed = records.select("page_id", F.col("position").cast("int").alias("position"),
                             F.from_json("record", record_schema).alias("r")).select("page_id", "position", "r.*")
+    # A record carries fei_number at the top or inside openfda; the top-level
+    # member wins when present.
+    parsed = parsed.withColumn("fei_number", F.coalesce(F.col("fei_number"), F.col("openfda.fei_number")))
     flat = flatten_columns(parsed)
     present = set(flat.columns)
     return flat.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c)
