@@ -155,6 +155,7 @@ class Warehouse:
             if single_file:
                 out = out.coalesce(1)
             (out.write.mode("errorifexists").option("header", True).option("escape", '"')
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .csv(f"{folder.rstrip('/')}/{name}"))
         parts = [self.spark.read.option("header", True).option("multiLine", True).option("escape", '"')
                  .csv(f"{folder.rstrip('/')}/{n}").agg(F.count(F.lit(1)).alias("row_count"))

@@ -211,7 +211,8 @@ def test_sink_and_scan_round_trips(spark):
     text = "".join(open(os.path.join(target, f)).read() for f in os.listdir(target) if f.endswith(".json"))
     assert '"recalling_firm":null' in text
     csv_dir = os.path.join(folder, "csv")
-    raw.select(*reversed(cols)).write.option("header", True).option("escape", '"').csv(csv_dir)
+    (raw.select(*reversed(cols)).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_dir))
     scanned = records.scan_csv_records(spark, csv_dir)
     want = [tuple(None if v == "" else v for v in r) for r in raw.select(*cols).collect()]
     assert sorted(map(tuple, scanned.collect()), key=repr) == sorted(want, key=repr)
