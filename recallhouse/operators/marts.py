@@ -176,32 +176,32 @@ def agg_state_year_from_bridge(with_pop: DataFrame) -> DataFrame:
     )
 
 
+_NATIONWIDE_TOKEN = "*"  # stands for all 52 states until after aggregation; never a state code
+
+
 def agg_state_year(base: DataFrame, dim: DataFrame) -> DataFrame:
     """Per (state, pop_k, year): all, Class I and listed-only exposures.
 
     Equal to joining the bridge with silver_recall and the dimension, but the 52
-    rows of a nationwide recall are never materialised: nationwide recalls are
-    first counted per year, and only those per-year totals are spread over the
-    52 states. Listed recalls are exploded, at most once per state they name.
+    rows of a nationwide recall are never materialised per recall: in one pass,
+    a listed recall yields one token per state it names and a nationwide recall
+    a single marker token; tokens are counted per year (partial aggregation on
+    every task), and only the few marker totals are then spread over the 52
+    states.
     """
     dated = base.where(F.col("recall_number").isNotNull() & F.col("initiated_year").isNotNull())
-    listed = (
-        dated.where(F.col("is_nationwide") == 0)
-        .select("initiated_year", "is_class_i", F.explode("states").alias("state"))
-        .groupBy("state", "initiated_year")
+    nationwide = F.col("is_nationwide") == 1
+    tokens = F.when(nationwide, F.array(F.lit(_NATIONWIDE_TOKEN))).otherwise(F.col("states"))
+    per_token = (
+        dated.select("initiated_year", "is_class_i", nationwide.alias("_nw"), F.explode(tokens).alias("_token"))
+        .groupBy("_token", "initiated_year", "_nw")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("is_class_i").cast("long").alias("ci"))
-        .withColumn("listed", F.col("n"))
     )
-    nationwide = (
-        dated.where(F.col("is_nationwide") == 1)
-        .groupBy("initiated_year")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("is_class_i").cast("long").alias("ci"))
-        .select(F.explode(fx.all_states()).alias("state"), "initiated_year", "n", "ci",
-                F.lit(0).cast("long").alias("listed"))
-    )
-    both = listed.unionByName(nationwide)
+    spread = F.when(F.col("_token") == _NATIONWIDE_TOKEN, fx.all_states()).otherwise(F.array("_token"))
     return (
-        both.groupBy("state", "initiated_year")
+        per_token.select(F.explode(spread).alias("state"), "initiated_year", "n", "ci",
+                         F.when(F.col("_nw"), F.lit(0)).otherwise(F.col("n")).alias("listed"))
+        .groupBy("state", "initiated_year")
         .agg(F.sum("n").cast("long").alias("recall_exposures"),
              F.sum("ci").cast("long").alias("class_i_exposures"),
              F.sum("listed").cast("long").alias("listed_exposures"))
