@@ -24,13 +24,25 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, folder: str) -> silver.SilverTables:
-    return silver.build_silver(_raw(spark, folder))
+    base = _shared_base(spark, folder)
+    return silver.SilverTables(base=base, recalls=silver.silver_recall(base), firms=silver.silver_firm(base),
+                               exposure=silver.silver_exposure(base))
 
 
 def _dim(spark: SparkSession, folder: str) -> DataFrame:
     return marts.dim_state(tables.state_population(spark, folder))
 
 
+def _shared_base(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned, deduped recalls written once to a table in the shared checkpoint folder.
+
+    Used by jobs that read the cleaned recalls in several branches: the dedupe
+    shuffle and the regular expressions then run once, lineage is cut, and
+    each branch reads only the columns it needs.
+    """
+    return _written(spark, silver.clean_recalls(_raw(spark, folder)), "recall-base")
+
+
 def _per_value(raw: DataFrame, column: str, name: str, expr) -> DataFrame:
     """One row per distinct value of a raw column with the expression applied.
 
@@ -151,7 +163,7 @@ def silver_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_firm(spark: SparkSession, folder: str) -> DataFrame:
     """The firm dimension."""
-    return silver.silver_firm(silver.clean_recalls(_raw(spark, folder)))
+    return silver.silver_firm(_shared_base(spark, folder))
 
 
 def silver_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,14 +207,14 @@ def firm_calendar_rolling_recalls(spark: SparkSession, folder: str) -> DataFrame
 
 def join_firm_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Firm-year counts with the firm dimension's attributes."""
-    base = silver.clean_recalls(_raw(spark, folder))
+    base = _shared_base(spark, folder)
     counts = marts.firm_year_counts(base)
     return marts.join_firm_attributes(counts, silver.silver_firm(base)).select(
         "firm_key", "initiated_year", "recalls", "example_name", "n_name_variants", "firm_state")
 
 
 def _scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    base = silver.clean_recalls(_raw(spark, folder))
+    base = _shared_base(spark, folder)
     return marts.gold_firm_scorecard(base, silver.silver_firm(base))
 
 
@@ -251,13 +263,13 @@ def top_firms(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
 
 def join_exposure_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Bridge rows with their recall's attributes."""
-    base = silver.clean_recalls(_raw(spark, folder))
+    base = _shared_base(spark, folder)
     return marts.join_exposure_recall(silver.silver_exposure(base), base)
 
 
 def join_state_population(spark: SparkSession, folder: str) -> DataFrame:
     """Dated bridge rows with state population."""
-    base = silver.clean_recalls(_raw(spark, folder))
+    base = _shared_base(spark, folder)
     joined = marts.join_exposure_recall(silver.silver_exposure(base), base)
     return marts.join_state_population(joined, _dim(spark, folder)).select(
         "recall_number", "state", "initiated_year", "pop_k")
