@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import records
+
 
 def candidate_files(manifest: DataFrame, explicit_path: str | None = None) -> DataFrame:
     """Files a run may load, best first by ``_group`` then path and file_id, with their ``kind:path`` label.
@@ -42,3 +44,23 @@ def landing_source_select(manifest: DataFrame, explicit_path: str | None = None)
     if not chosen.take(1):
         raise ValueError("no landed file qualifies for loading")
     return chosen
+
+
+def load_landed(spark: SparkSession, landing_root: str, manifest: DataFrame,
+                explicit_path: str | None = None) -> tuple[DataFrame, str]:
+    """Read the file :func:`landing_source_select` chooses; returns (records, 'kind:path' label).
+
+    Paths in the manifest are relative to ``landing_root``. A '.csv' file is
+    read as a CSV export, a '.jsonl' file as JSON Lines and any other file as
+    a JSON array of records; every field comes back as raw text.
+    """
+    (row,) = landing_source_select(manifest, explicit_path).take(1)
+    full = f"{landing_root.rstrip('/')}/{row['path']}"
+    lower = row["path"].lower()
+    if lower.endswith(".csv"):
+        df = records.scan_csv_records(spark, full)
+    elif lower.endswith(".jsonl"):
+        df = records.scan_json_records(spark, lines_paths=full)
+    else:
+        df = records.scan_json_records(spark, array_paths=full)
+    return df, row["source_label"]

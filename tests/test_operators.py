@@ -240,3 +240,24 @@ def test_calendar_and_lag_example(spark):
     assert (row["initiated_on"], row["reported_on"], row["days_to_report"], row["days_to_classify"],
             row["initiated_year"], row["initiated_month"]) == (dt.date(2020, 12, 30), dt.date(2021, 1, 5), 6, -11,
                                                                2020, 12)
+
+
+def test_load_landed_dispatches_by_kind(spark):
+    root = tempfile.mkdtemp(prefix="recallhouse-landing-")
+    os.makedirs(os.path.join(root, "landing"))
+    # made-up landed files for the test
+    with open(os.path.join(root, "landing", "a.json"), "w") as f:
+        json.dump([{"ingest_seq": 1, "recall_number": "F-1", "report_date": "02121207"},
+                   {"ingest_seq": 2, "recall_number": "F-2"}], f, indent=2)
+    with open(os.path.join(root, "landing", "b.csv"), "w") as f:
+        f.write('recall_number,ingest_seq,reason_for_recall\nF-3,3,"Listeria, ""possible""\nsee lot"\n')
+    manifest = spark.createDataFrame([(1, "landing/a.json", 10), (2, "landing/b.csv", 10)],
+                                     "file_id long, path string, size_bytes long")
+    df, label = landing.load_landed(spark, root, manifest)
+    assert label == "json:landing/a.json"
+    assert sorted((r["ingest_seq"], r["recall_number"], r["report_date"]) for r in df.collect()) == [
+        (1, "F-1", "02121207"), (2, "F-2", None)]
+    df, label = landing.load_landed(spark, root, manifest.where("file_id = 2"))
+    assert label == "csv:landing/b.csv"
+    (row,) = df.collect()
+    assert (row["ingest_seq"], row["reason_for_recall"]) == (3, 'Listeria, "possible"\nsee lot')
