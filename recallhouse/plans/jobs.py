@@ -157,18 +157,18 @@ def dedupe_recalls(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 def silver_recall(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned recall table."""
-    return silver.silver_recall(silver.clean_recalls(_raw(spark, folder)))
+    """The cleaned recall table, written."""
+    return _written(spark, silver.silver_recall(silver.clean_recalls(_raw(spark, folder))), "silver_recall")
 
 
 def silver_firm(spark: SparkSession, folder: str) -> DataFrame:
-    """The firm dimension."""
-    return silver.silver_firm(_shared_base(spark, folder))
+    """The firm dimension, written."""
+    return _written(spark, silver.silver_firm(_shared_base(spark, folder)), "silver_firm")
 
 
 def silver_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """The recall-to-state bridge."""
-    return silver.silver_exposure(silver.clean_recalls(_raw(spark, folder)))
+    """The recall-to-state bridge, written."""
+    return _written(spark, silver.silver_exposure(silver.clean_recalls(_raw(spark, folder))), "silver_exposure")
 
 
 def filter_mart_eligible(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +219,8 @@ def _scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_firm_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """The firm scorecard mart."""
-    return _scorecard(spark, folder)
+    """The firm scorecard mart, written."""
+    return _written(spark, _scorecard(spark, folder), "gold_firm_scorecard")
 
 
 def firm_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,8 +285,8 @@ def _state_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_state_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The state-year exposure mart."""
-    return _state_year(spark, folder)
+    """The state-year exposure mart, written."""
+    return _written(spark, _state_year(spark, folder), "gold_state_year")
 
 
 def rounded_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,8 +337,8 @@ def agg_hazard_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_hazard_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The hazard-month mart."""
-    return _hazard_month(spark, folder)
+    """The hazard-month mart, written."""
+    return _written(spark, _hazard_month(spark, folder), "gold_hazard_month")
 
 
 def cumulative_class_i(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,8 +470,10 @@ def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- API pages and landing
 
 def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One flat row per record of every usable API page."""
-    return api.scan_api_pages(tables.api_pages(spark, folder))
+    """One flat row per record of every usable API page; unusable pages go to a quarantine table."""
+    pages = tables.api_pages(spark, folder)
+    _written(spark, api.api_page_validation(pages), "api-quarantine")
+    return api.scan_api_pages(pages)
 
 
 def api_page_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,13 @@ import os
 
 import pytest
 
+from recallhouse.operators import marts, silver
 from recallhouse.plans import jobs
+from recallhouse.sources import tables
 
 # Jobs that only build a lazy plan (the writing jobs run actions as they are built and are checked elsewhere).
 PLAN_JOBS = (
-    "silver_recall", "silver_firm", "silver_exposure", "gold_firm_scorecard", "gold_state_year", "gold_hazard_month",
-    "firm_watchlist", "sorted_scorecard", "top_firms", "top_state_burden", "top_hazard_trend",
+    "agg_firm_year", "agg_state_year", "agg_hazard_month", "rolling_recalls", "cumulative_class_i", "firm_watchlist", "sorted_scorecard", "top_firms", "top_state_burden", "top_hazard_trend",
     "top_classification_lag", "quality_gates", "quality_verdict", "firm_key_label_agreement",
     "approx_distinct_firms_by_year", "approx_report_lag_quantiles", "scan_api_pages", "multi_source_recalls",
     "join_state_population", "state_year_listed_rates", "firm_calendar_rolling_recalls",
@@ -33,10 +34,12 @@ def test_no_python_or_pairwise_operators(spark, tiny, name):
 
 
 def test_scan_reads_only_needed_columns(spark, tiny):
-    plan = jobs.gold_hazard_month(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    months = marts.gold_hazard_month(silver.clean_recalls(tables.enforcement_raw(spark, tiny)))
+    plan = months._jdf.queryExecution().executedPlan().toString()
     assert "product_description" not in plan and "code_info" not in plan
 
 
 def test_dedupe_is_reduced_before_the_shuffle(spark, tiny):
-    plan = jobs.silver_recall(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    recalls = silver.silver_recall(silver.clean_recalls(tables.enforcement_raw(spark, tiny)))
+    plan = recalls._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
