@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from recallhouse.plans import jobs, reference_sql
+from recallhouse.plans import jobs, oracle_statements
 
 from .compare import diff, duckdb_rows
 
-NAMES = reference_sql.names()
+NAMES = oracle_statements.names()
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -16,7 +16,7 @@ NAMES = reference_sql.names()
 def test_job_matches_oracle(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, folder)
-    cols, rows = duckdb_rows(folder, reference_sql.statement(name))
+    cols, rows = duckdb_rows(folder, oracle_statements.statement(name))
     if set(cols) < set(df.columns):
         # free-text columns such as a gate's note are not part of the oracle
         df = df.select(*cols)
