@@ -123,6 +123,15 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], definition: str, text: str) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    coder = codec(definition)
+    for whole in batches:
+        column = whole.schema.get_field_index(text)
+        lengths = [len(x) if x else 0 for x in whole.column(column).to_pylist()]
+        for batch in _slices(whole, lengths):
+            yield batch, coder.encode([x or "" for x in batch.column(column).to_pylist()])
+
+
 def encode(docs: DataFrame, definition: str, text: str = "text", to: str = "token_ids") -> DataFrame:
     """``docs`` with the column ``to``, the token ids of the whole ``text``; none for a null or empty text.
 
@@ -131,13 +140,8 @@ def encode(docs: DataFrame, definition: str, text: str = "text", to: str = "toke
     docs = docs.drop(to)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = codec(definition)
-        for whole in batches:
-            column = whole.schema.get_field_index(text)
-            lengths = [len(x) if x else 0 for x in whole.column(column).to_pylist()]
-            for batch in _slices(whole, lengths):
-                ids = coder.encode([x or "" for x in batch.column(column).to_pylist()])
-                yield _with_column(batch, to, ids)
+        for batch, ids in _encoded(batches, definition, text):
+            yield _with_column(batch, to, ids)
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(to, T.ArrayType(T.IntegerType()))]))
 
@@ -159,3 +163,17 @@ def decode(encoded: DataFrame, definition: str, ids: str = "token_ids", to: str
                 yield _with_column(batch, to, pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(to, T.StringType())]))
+
+
+def count_tokens(docs: DataFrame, definition: str, text: str = "text", to: str = "n_tokens") -> DataFrame:
+    """``docs`` with the column ``to``, the number of tokens of the whole ``text``; 0 for a null or empty text.
+
+    A column of that name is replaced. The ids stay in the task.
+    """
+    docs = docs.drop(to)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, ids in _encoded(batches, definition, text):
+            yield _with_column(batch, to, ids.value_lengths().cast(pa.int64()))
+
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(to, T.LongType())]))

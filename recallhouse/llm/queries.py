@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from ..sources.tables import read_table
-from . import bpe, mixing, sharding
+from . import bpe, mixing, quality, sharding, surrogates, warc
 from .storage import written
 from .text import word_count
 
@@ -18,6 +19,48 @@ def default_tokenizer() -> str:
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+#: Key of the surrogates where the caller gives none; a deployment passes its own secret.
+SURROGATE_KEY = b"replace this key by a secret one"
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and read them back: size and digest of its payload, and what it revisits."""
+    pages = read_table(spark, folder, "pages")
+    path = scratch_path(spark, "archives")
+    warc.write_archives(warc.with_originals(pages, pages["html"]), path)
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    found = written(warc.payloads(warc.reassemble(warc.read_records(spark, path))).select(
+        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"),
+        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")), "archived-pages")
+    first = found.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(
+        first, "refers_to", "left")
+    return found.where("record_type = 'response'").unionByName(revisits.select(found.columns))
+
+
+def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and their number."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, SURROGATE_KEY)
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the quarter of documents whose labels training never sees."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels")
+    ranking = quality.train(docs, labels.where(~held_out(labels["doc_id"])))
+    scored = quality.score(docs, ranking)
+    return scored.select("doc_id", held_out(scored["doc_id"]).alias("held_out"), "score",
+                         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of the ids and of the decoded text."""
     definition = default_tokenizer()
