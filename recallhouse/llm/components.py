@@ -1,0 +1,35 @@
+"""Connected components of links, found by star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .storage import written
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """node and component for each node of ``links`` (columns a and b) that isn't the smallest of its component.
+
+    component is the smallest node reachable. Nulls and links of a node to itself
+    don't count. Every round points the larger neighbours of each node to its smallest one,
+    then the smaller ones, too, so paths shrink by half at least; it ends when nothing
+    changes. Only minima are gathered per node, and a node with very many links is joined
+    in parts.
+    """
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")
+    edges = written(links.where("a != b").select(*ends).distinct(), "links")
+    seen = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            return edges
+        seen = state
+        both = edges.select(F.col("node").alias("x"), F.col("component").alias("y")).unionByName(
+            edges.select(F.col("component").alias("x"), F.col("node").alias("y")))
+        nearest = both.groupBy("x").agg(F.least("x", F.min("y")).alias("m"))
+        large = both.where("y > x").join(nearest, "x").select(F.col("y").alias("node"), F.col("m").alias("component"))
+        least = large.groupBy("node").agg(F.min("component").alias("m"))
+        small = large.join(least, "node").where("component != m").select(
+            F.col("component").alias("node"), F.col("m").alias("component"))
+        edges = written(small.unionByName(least.withColumnRenamed("m", "component")).distinct(), "links")

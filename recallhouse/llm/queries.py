@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import bpe, mixing, quality, sharding, surrogates, warc
+from . import bpe, mixing, near_vectors, nearest, quality, sharding, surrogates, warc
 from .storage import written
 from .text import word_count
 
@@ -23,6 +23,18 @@ def default_tokenizer() -> str:
 SURROGATE_KEY = b"replace this key by a secret one"
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every vector, by a cosine of at least 0.95."""
+    return near_vectors.near_duplicates(read_table(spark, folder, "embeddings"), 0.95)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best matches among all vectors for every 50th, by inner product of components in steps of 1/256."""
+    vectors = read_table(spark, folder, "embeddings")
+    numbers = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return nearest.top_k(vectors, vectors["vec_id"] % 50 == 0, numbers, 5)
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and read them back: size and digest of its payload, and what it revisits."""
     pages = read_table(spark, folder, "pages")
