@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import bpe, mixing, near_vectors, nearest, quality, sharding, surrogates, warc
+from . import bpe, jaccard, mixing, near_vectors, nearest, quality, sharding, surrogates, warc
 from .storage import written
 from .text import word_count
 
@@ -35,6 +35,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.top_k(vectors, vectors["vec_id"] % 50 == 0, numbers, 5)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and component of every document, by a Jaccard similarity of at least 0.9 of 3-word shingles."""
+    return jaccard.similar_documents(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and read them back: size and digest of its payload, and what it revisits."""
     pages = read_table(spark, folder, "pages")
