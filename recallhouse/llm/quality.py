@@ -123,6 +123,6 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     return fit(x[order], rows["quality"].to_numpy()[order] == 1)
 
 
-def score(docs: DataFrame, ranking: Ranking, text: str = "text") -> DataFrame:
-    """``docs`` with score (0 to 1; good texts reach 0.7) of the whole text. A column of that name is replaced."""
-    return _mapped(docs, text, [T.StructField("score", T.DoubleType())], lambda x: [pa.array(ranking.scores(x))])
+def score(docs: DataFrame, ranking: Ranking, text: str = "text", to: str = "score") -> DataFrame:
+    """``docs`` with the score (0 to 1; good texts reach 0.7) of the whole text as ``to``. A column of that name is replaced."""
+    return _mapped(docs, text, [T.StructField(to, T.DoubleType())], lambda x: [pa.array(ranking.scores(x))])

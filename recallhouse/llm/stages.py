@@ -1,14 +1,35 @@
-"""The stages of the corpus pipeline; each takes (spark, docs, folder of tables) and returns a DataFrame."""
+"""The stages of the corpus pipeline; each takes (spark, docs, folder of tables) and returns a DataFrame.
+
+All but the last return the columns of ``docs``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, mixing
-from .queries import default_tokenizer
+from ..sources.tables import read_table
+from . import bpe, jaccard, mixing, quality, surrogates
+from .queries import SURROGATE_KEY, default_tokenizer
 from .text import word_count
 
 
+def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the documents that the quality classifier, learnt from all labels, accepts."""
+    ranking = quality.train(docs, read_table(spark, folder, "labels"))
+    return quality.score(docs, ranking, to="_score").where(f"_score >= {quality.THRESHOLD}").drop("_score")
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document, that with the smallest id, of each group linked by similar 5-word shingles."""
+    kept = jaccard.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put surrogates in place of personal data."""
+    return surrogates.with_surrogates(docs, SURROGATE_KEY, count="_replaced").drop("_replaced")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words come near their target weights."""
     return mixing.mix(docs, word_count(docs["text"]))
