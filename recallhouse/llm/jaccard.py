@@ -43,24 +43,39 @@ def _misses(size, percent: int):
 
 
 def _kept(size: int, percent: int) -> int:
-    """How many of the smallest hashes a document keeps: twice what the prefix filter needs."""
-    return min(size, 2 * _misses(size, percent) + 1)
+    """How many of the smallest hashes a document keeps: 7/4 of what the prefix filter needs."""
+    return min(size, _misses(size, percent) * 7 // 4 + 1)
 
 
-def _rare(size: int, percent: int) -> int:
-    """How many of the kept, rarest first, must hold one that any similar document has among its own.
+def _spare(size: int, percent: int) -> int:
+    """How many of the kept, the most frequent, can go: any similar document still has one of the others among its own.
 
     A document that keeps misses + m tokens shares at least min(m, m') of them with a
     similar one that keeps misses' + m'. The smallest similar set decides what m' is at least.
     """
     smallest = -(-size * percent // 100)
-    shared = min(_kept(size, percent) - _misses(size, percent), _kept(smallest, percent) - _misses(smallest, percent))
-    return _kept(size, percent) - max(1, shared) + 1
+    return max(0, min(_kept(n, percent) - _misses(n, percent) for n in (size, smallest)) - 1)
+
+
+def _maybe_among(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``some``, and few others, without a shuffle.
+
+    The ids are hashed to a bitmap of 2^24 bits: at most 512 rows of 4 KB, so it can
+    always be broadcast. With very many ids it only lets more rows through.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    bits = some.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
+    bit = F.bitmap_bit_position("_place")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("_place", place).join(
+        F.broadcast(bits), F.bitmap_bucket_number("_place") == F.col("_bucket"))
+    return marked.where(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select(docs.columns)
 
 
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets; null without shingles), rare and the kept tokens."""
-    names = ["doc_id", "n_shingles", "set_id", "rare", "tokens"]
+    """doc_id, n_shingles, set_id (equal for equal sets; null without shingles), the kept tokens and how many are to spare."""
+    names = ["doc_id", "n_shingles", "set_id", "spare", "tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -72,26 +87,25 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 kept = [s[:_kept(len(s), percent)].view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                    pa.array([_rare(len(s), percent) if len(s) else 0 for s in sets], pa.int32()),
+                    pa.array([_spare(len(s), percent) for s in sets], pa.int32()),
                     pa.array(kept, pa.list_(pa.int64()))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, rare int, tokens array<long>")
+        run, "doc_id long, n_shingles long, set_id long, spare int, tokens array<long>")
 
 
 def _candidate_groups(sketches: DataFrame) -> DataFrame:
     """set_id and candidates, a number that all sets share that might be similar; sets without any are left out."""
-    tokens = sketches.select("set_id", "rare", F.size("tokens").alias("kept"), F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("least")).where("n > 1")
-    shared = tokens.join(common, "token")
+    # Tokens are dealt out once, for counting and for joining the counts; a very common token's rows only stream by.
+    tokens = sketches.select("set_id", "spare", F.explode("tokens").alias("token")).repartition("token")
+    common = tokens.groupBy("token").agg(F.count(F.lit(1)).cast("int").alias("n")).where("n > 1")
+    shared = tokens.join(common.hint("merge"), "token")
     # Tokens that no other set has are the rarest; they need no row, only their number.
     chosen = shared.groupBy("set_id").agg(
-        F.first("rare").alias("rare"), F.first("kept").alias("kept"),
-        F.sort_array(F.collect_list(F.struct("n", "token", "least"))).alias("by_rarity"))
-    left = F.col("rare") - (F.col("kept") - F.size("by_rarity"))
+        F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("n", "token"))).alias("by_rarity"))
+    left = F.size("by_rarity") - F.col("spare")
     picked = chosen.where(left > 0).select("set_id", F.explode(F.slice("by_rarity", 1, left)).alias("t"))
-    links = written(picked.select(F.col("set_id").alias("a"), F.col("t.token").alias("token"), "t.least"), "candidates")
-    # A token joins those that picked it, of whom ``least`` need not be one.
+    links = written(picked.select(F.col("set_id").alias("a"), F.col("t.token").alias("token")), "candidates")
     first = links.groupBy("token").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     found = connected_components(links.join(first, "token").select("a", "b"))
     roots = found.select(F.col("component").alias("set_id"), F.col("component").alias("candidates")).distinct()
@@ -159,15 +173,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     share one are linked.
     """
     sketches = written(_sketches(docs, width, percent), "shingles")
+    # Copies collapse before the shuffle, in each task.
+    distinct = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        *(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "spare")), F.first("tokens").alias("tokens"))
     equal = written(sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    distinct = sketches.join(equal.select("set_id", "doc_id"), ["set_id", "doc_id"], "left_semi").dropDuplicates(["set_id"])
-    groups = equal.join(_candidate_groups(distinct), "set_id").select("doc_id", "n_shingles", "candidates")
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")), "distinct-sets")
+    groups = written(equal.join(_candidate_groups(distinct), "set_id").select("doc_id", "n_shingles", "candidates"), "groups")
 
     blocks = groups.groupBy("candidates").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = groups.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    texts = docs.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id", "candidates"])
+    texts = _maybe_among(docs.select("doc_id", "text"), groups).join(placed, "doc_id").dropDuplicates(["doc_id", "candidates"])
     paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "candidates", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "block", "doc_id", "text")
