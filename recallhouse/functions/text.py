@@ -73,3 +73,13 @@ def quantity(text: Column | str, pattern: str = rules.QUANTITY) -> Column:
     """First number in a free-text quantity with commas removed, as a double; none gives null."""
     digits = F.regexp_extract(_col(text), pattern, 1)
     return F.replace(digits, F.lit(","), F.lit("")).try_cast("double")
+
+
+def is_json(c: Column | str) -> Column:
+    """True if the whole text is one JSON value; null, blank or with text after the value: false.
+
+    Spark's parser stops after the first value. As an element of an array with
+    a mark behind it, a value followed by anything else breaks the array or lacks the mark.
+    """
+    marked = F.from_json(F.concat(F.lit("["), c, F.lit(",0]")), "array<string>")
+    return F.coalesce((F.size(marked) == 2) & (F.try_element_at(marked, F.lit(2)) == "0"), F.lit(False))

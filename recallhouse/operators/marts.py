@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as fx
 from .. import rules
+from .silver import silver_exposure
 
 
 # ---------------------------------------------------------------- eligibility
@@ -161,6 +162,12 @@ def join_exposure_recall(exposure: DataFrame, recalls: DataFrame) -> DataFrame:
     return exposure.join(attrs, "recall_number")
 
 
+def exposure_with_recall(base: DataFrame) -> DataFrame:
+    """The same rows straight from the cleaned recalls: the attributes go along as their states become rows."""
+    numbered = base.where(F.col("recall_number").isNotNull())
+    return silver_exposure(numbered, "initiated_year", "is_class_i", "is_nationwide")
+
+
 def join_state_population(joined: DataFrame, dim: DataFrame) -> DataFrame:
     """Dated, non-null-state bridge rows with the state's population (inner join on state)."""
     dated = joined.where(F.col("state").isNotNull() & F.col("initiated_year").isNotNull())

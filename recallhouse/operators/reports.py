@@ -180,3 +180,31 @@ def headline(snapshot: DataFrame, top_firm: DataFrame, top_state: DataFrame) ->
         "worst_state_class_i_per_m": F.col("class_i_per_million"),
     }))
     return stacked.agg(*[F.max(name).alias(name) for name, _ in HEADLINE_COLUMNS])
+
+
+def state_exposure_trend(state_year: DataFrame) -> DataFrame:
+    """Each state's exposures per year, and their change from the nearest earlier year that has any.
+
+    listed_change leaves out nationwide recalls, which raise every state alike. The
+    last three columns are null in a state's first year.
+    """
+    years = Window.partitionBy("state").orderBy("initiated_year")
+    change = lambda c: F.col(c) - F.lag(c).over(years)
+    return state_year.select(
+        "state", "initiated_year", "recall_exposures", "listed_exposures",
+        F.lag("initiated_year").over(years).alias("prev_year"), change("recall_exposures").alias("exposure_change"),
+        change("listed_exposures").alias("listed_change"))
+
+
+def firm_hazard_profile(recalls: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Each watchlist firm's dated recalls per hazard tag, with the tag's share of them and the firm's flag.
+
+    The shares' window runs over a firm's tags, not its recalls.
+    """
+    per_tag = recalls.where(F.col("initiated_year").isNotNull()).groupBy("firm_key", "hazard_tag").agg(
+        F.count(F.lit(1)).alias("recalls"), F.sum("is_class_i").cast("long").alias("class_i"))
+    of_firm = per_tag.withColumn("_all", F.sum("recalls").over(Window.partitionBy("firm_key")))
+    flags = latest_row_per_firm(scorecard).select("firm_key", "firm_flag")
+    return of_firm.join(flags, "firm_key").select(
+        "firm_key", "hazard_tag", "recalls", "class_i",
+        fx.rounded_ratio("recalls", "_all", 1, scale=100).alias("hazard_pct"), "firm_flag")

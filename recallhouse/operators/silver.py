@@ -7,8 +7,6 @@ reduced map-side before their shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +25,6 @@ SILVER_RECALL_COLUMNS: tuple[str, ...] = (
 )
 
 
-@dataclass
-class SilverTables:
-    """The three silver tables plus the cleaned, deduped frame they derive from.
-
-    ``base`` keeps ``ingest_seq``, ``distribution_pattern`` and the ``states``
-    array, which the firm dimension and the bridge need but silver_recall drops.
-    """
-
-    base: DataFrame
-    recalls: DataFrame
-    firms: DataFrame
-    exposure: DataFrame
-
-
 def parsed_dates(df: DataFrame) -> DataFrame:
     """Add the four gated dates, with initiation and report repaired, plus a ``swapped`` flag."""
     df = df.withColumns({
@@ -134,22 +118,17 @@ def silver_firm(base: DataFrame, order: str = ORDER_COL) -> DataFrame:
     )
 
 
-def silver_exposure(base: DataFrame) -> DataFrame:
+def silver_exposure(base: DataFrame, *attributes: str) -> DataFrame:
     """Recall-to-state bridge: a row per exposed state, or one null-state 'unparsed' row.
 
-    Basis is 'nationwide' for nationwide recalls and 'listed' otherwise.
+    Basis is 'nationwide' for nationwide recalls and 'listed' otherwise. The
+    recall's ``attributes`` follow.
     """
-    exploded = base.select("recall_number", "is_nationwide", F.explode_outer("states").alias("state"))
+    exploded = base.select("recall_number", F.explode_outer("states").alias("state"),
+                           *dict.fromkeys(("is_nationwide", *attributes)))
     basis = (
         F.when(F.col("state").isNull(), "unparsed")
         .when(F.col("is_nationwide") == 1, "nationwide")
         .otherwise("listed")
     )
-    return exploded.select("recall_number", "state", basis.alias("exposure_basis"))
-
-
-def build_silver(raw: DataFrame, order: str = ORDER_COL) -> SilverTables:
-    """The three silver tables from one consistent deduped set of recalls."""
-    base = clean_recalls(raw, order)
-    return SilverTables(base=base, recalls=silver_recall(base), firms=silver_firm(base, order),
-                        exposure=silver_exposure(base))
+    return exploded.select("recall_number", "state", basis.alias("exposure_basis"), *attributes)

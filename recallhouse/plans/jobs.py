@@ -2,7 +2,8 @@
 
 Each job takes a SparkSession and the folder holding ``enforcement_raw``,
 ``state_population``, ``api_pages`` and ``landing_files`` as Parquet, and
-returns a lazy DataFrame; nothing is collected on the driver.
+returns a DataFrame. Jobs that build tables, or read one in several branches,
+write them to the session's checkpoint folder first.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from . import refresh
 from .warehouse import Warehouse
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.enforcement_raw(spark, folder)
+#: What the marts, the firm dimension, the bridge and the quality gates need of the cleaned recalls: no long texts.
+_SHARED = ("ingest_seq", "recall_number", "firm_key", "recalling_firm_raw", "firm_state", "hazard_tag", "is_class_i",
+           "is_stale_ongoing", "is_nationwide", "initiated_on", "days_to_report", "days_to_classify", "initiated_year",
+           "initiated_month", "states")
 
 
-def _silver(spark: SparkSession, folder: str) -> silver.SilverTables:
-    base = _shared_base(spark, folder)
-    return silver.SilverTables(base=base, recalls=silver.silver_recall(base), firms=silver.silver_firm(base),
-                               exposure=silver.silver_exposure(base))
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.enforcement_raw(spark, folder)
 
 
 def _dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +39,9 @@ def _shared_base(spark: SparkSession, folder: str) -> DataFrame:
 
     Used by jobs that read the cleaned recalls in several branches: the dedupe
     shuffle and the regular expressions then run once, lineage is cut, and
-    each branch reads only the columns it needs.
+    only the short columns that such jobs use are read, shuffled and stored.
     """
-    return _written(spark, silver.clean_recalls(_raw(spark, folder)), "recall-base")
+    return _written(spark, silver.clean_recalls(_raw(spark, folder)).select(*_SHARED), "recall-base")
 
 
 def _per_value(raw: DataFrame, column: str, name: str, expr) -> DataFrame:
@@ -263,14 +264,12 @@ def top_firms(spark: SparkSession, folder: str, n: int = 12) -> DataFrame:
 
 def join_exposure_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Bridge rows with their recall's attributes."""
-    base = _shared_base(spark, folder)
-    return marts.join_exposure_recall(silver.silver_exposure(base), base)
+    return marts.exposure_with_recall(silver.clean_recalls(_raw(spark, folder)))
 
 
 def join_state_population(spark: SparkSession, folder: str) -> DataFrame:
     """Dated bridge rows with state population."""
-    base = _shared_base(spark, folder)
-    joined = marts.join_exposure_recall(silver.silver_exposure(base), base)
+    joined = marts.exposure_with_recall(silver.clean_recalls(_raw(spark, folder)))
     return marts.join_state_population(joined, _dim(spark, folder)).select(
         "recall_number", "state", "initiated_year", "pop_k")
 
@@ -312,12 +311,12 @@ def sorted_state_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_year_slice(spark: SparkSession, folder: str) -> DataFrame:
     """State-year rows of the latest year."""
-    return reports.latest_year_slice(_state_year(spark, folder))
+    return reports.latest_year_slice(gold_state_year(spark, folder))
 
 
 def top_state_burden(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """The latest year's states with the highest Class I rate."""
-    return reports.top_state_burden(_state_year(spark, folder), n)
+    return reports.top_state_burden(gold_state_year(spark, folder), n)
 
 
 def dim_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,12 +373,12 @@ def hazard_mean_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def semi_join_top_hazards(spark: SparkSession, folder: str) -> DataFrame:
     """Hazard-month rows of the six busiest tags."""
-    return reports.semi_join_top_hazards(_hazard_month(spark, folder))
+    return reports.semi_join_top_hazards(gold_hazard_month(spark, folder))
 
 
 def top_hazard_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly series of the six busiest tags."""
-    return reports.top_hazard_trend(_hazard_month(spark, folder))
+    return reports.top_hazard_trend(gold_hazard_month(spark, folder))
 
 
 def top_classification_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,11 +386,22 @@ def top_classification_lag(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_classification_lag(_hazard_month(spark, folder))
 
 
+def state_exposure_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly exposures per state with the change from its previous active year."""
+    return reports.state_exposure_trend(_state_year(spark, folder))
+
+
+def firm_hazard_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls per firm and hazard tag, with the firm's share of each tag and its flag."""
+    base = _shared_base(spark, folder)
+    return reports.firm_hazard_profile(base, marts.gold_firm_scorecard(base, silver.silver_firm(base)))
+
+
 # ---------------------------------------------------------------- quality
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    t = _silver(spark, folder)
-    return quality.quality_snapshot(t.recalls, t.exposure, t.firms)
+    base = _shared_base(spark, folder)
+    return quality.quality_snapshot(base, silver.silver_exposure(base), silver.silver_firm(base))
 
 
 def quality_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,8 +411,8 @@ def quality_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def scalar_subquery_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Unparsed bridge rows and mean name variants."""
-    t = _silver(spark, folder)
-    return quality.scalar_subquery_metrics(t.exposure, t.firms)
+    base = _shared_base(spark, folder)
+    return quality.scalar_subquery_metrics(silver.silver_exposure(base), silver.silver_firm(base))
 
 
 def quality_gates(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,10 +442,11 @@ class_i_share = _gate("class_i_share")
 
 def headline(spark: SparkSession, folder: str) -> DataFrame:
     """One-row run summary."""
-    t = _silver(spark, folder)
-    snap = quality.quality_snapshot(t.recalls, t.exposure, t.firms)
-    scorecard = marts.gold_firm_scorecard(t.base, t.firms)
-    state_year = marts.gold_state_year(t.base, _dim(spark, folder))
+    base = _shared_base(spark, folder)
+    firms = silver.silver_firm(base)
+    snap = quality.quality_snapshot(base, silver.silver_exposure(base), firms)
+    scorecard = marts.gold_firm_scorecard(base, firms)
+    state_year = marts.gold_state_year(base, _dim(spark, folder))
     return reports.headline(snap, reports.top_firms_from_scorecard(scorecard, 1),
                             reports.top_state_burden(state_year, 1))
 

@@ -15,17 +15,20 @@ def run_refresh(warehouse: Warehouse, raw: DataFrame, population: DataFrame, rep
     bronze_rows, quality_passed, top_firm and worst_state.
 
     Silver is built from the raw records, not from bronze. Gates are advisory:
-    a failed gate still completes the run. Fails with ``ValueError`` when there
+    a failed gate still completes the run. Reports go to a folder named after the
+    warehouse version, so a run that was stopped can simply be started again. Fails with ``ValueError`` when there
     are no raw records.
     """
     if not raw.take(1):
         raise ValueError("no raw records to load")
     warehouse.rebuild(raw, population)
-    gates = quality.quality_gates(warehouse.snapshot())
     version = warehouse.current_version()
-    gates.write.mode("errorifexists").parquet(f"{warehouse.root.rstrip('/')}/{version}-quality_gates")
-    warehouse.export_reports(reports_folder).collect()
-    verdict = quality.quality_verdict(warehouse.snapshot())
+    kept = f"{warehouse.root.rstrip('/')}/{version}-quality"
+    warehouse.snapshot().write.mode("errorifexists").parquet(f"{kept}_snapshot")
+    snapshot = raw.sparkSession.read.parquet(f"{kept}_snapshot")
+    quality.quality_gates(snapshot).write.mode("errorifexists").parquet(f"{kept}_gates")
+    warehouse.export_reports(f"{reports_folder.rstrip('/')}/{version}").collect()
+    verdict = quality.quality_verdict(snapshot)
     head = warehouse.headline()
     counts = warehouse.load_counts()
     parts = [

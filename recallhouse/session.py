@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there and it is used as is. Only a session
-    with none (a local test session) gets a fresh local folder of its own.
+    A cluster must name a shared folder there, which is used as is. Only a local
+    session without one gets a fresh local folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="recallhouse-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .. import rules
+from ..functions.text import is_json
 from ..operators.conform import flatten_columns
 
 _ENVELOPE = StructType([StructField("results", ArrayType(StringType()))])
@@ -35,8 +36,8 @@ def page_problem(pages: DataFrame) -> Column:
     """Why a page cannot be used, or null: http_error, invalid_json or no_results, first that applies."""
     body = F.col("body")
     return (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(body.isNull() | F.get_json_object(body, "$").isNull(), F.lit("invalid_json"))
+        F.when(~F.col("http_status").eqNullSafe(200), F.lit("http_error"))
+        .when(~is_json(body), F.lit("invalid_json"))
         .when(_results(body).isNull(), F.lit("no_results"))
     )
 
@@ -54,7 +55,7 @@ def scan_api_pages(pages: DataFrame, record_schema: StructType = API_RECORD_SCHE
     to their leaf names (openfda.fei_number becomes fei_number); a top-level
     member wins a name clash.
     """
-    usable = pages.where((F.col("http_status") == 200)).select("page_id", _results(F.col("body")).alias("results"))
+    usable = pages.where(page_problem(pages).isNull()).select("page_id", _results(F.col("body")).alias("results"))
     records = usable.select("page_id", F.posexplode("results").alias("position", "record"))
     parsed = records.select("page_id", F.col("position").cast("int").alias("position"),
                             F.from_json("record", record_schema).alias("r")).select("page_id", "position", "r.*")

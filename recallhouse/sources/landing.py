@@ -51,16 +51,10 @@ def load_landed(spark: SparkSession, landing_root: str, manifest: DataFrame,
     """Read the file :func:`landing_source_select` chooses; returns (records, 'kind:path' label).
 
     Paths in the manifest are relative to ``landing_root``. A '.csv' file is
-    read as a CSV export, a '.jsonl' file as JSON Lines and any other file as
-    a JSON array of records; every field comes back as raw text.
+    read as a CSV export, any other as JSON in whatever layout; every field comes back
+    as raw text. Records without an ``ingest_seq`` get one from their place in the file.
     """
     (row,) = landing_source_select(manifest, explicit_path).take(1)
     full = f"{landing_root.rstrip('/')}/{row['path']}"
-    lower = row["path"].lower()
-    if lower.endswith(".csv"):
-        df = records.scan_csv_records(spark, full)
-    elif lower.endswith(".jsonl"):
-        df = records.scan_json_records(spark, lines_paths=full)
-    else:
-        df = records.scan_json_records(spark, array_paths=full)
-    return df, row["source_label"]
+    scan = records.scan_csv_records if row["path"].lower().endswith(".csv") else records.scan_json_records
+    return records.with_landing_order(scan(spark, full)), row["source_label"]

@@ -1,113 +1,30 @@
 """Hazard-month counts kept current over the stream of landed records.
 
-Each micro-batch updates two pieces of state, committed together:
-
-* the winning record per recall number (lowest ingest_seq so far), kept in a
-  bucketed table where a batch rewrites only the buckets it touches;
-* the month totals (recalls, Class I, classification-lag sum and count per
-  hazard tag and month), a small table rewritten per batch.
-
-A batch adds the contribution of every recall whose winner it changes and
-subtracts the contribution of the winner it displaces, so a lower
-ingest_seq arriving late corrects the totals instead of being dropped. A batch
-is skipped when its commit already exists, so replays after a restart change
-nothing; an interrupted batch leaves only uncommitted folders.
+Each micro-batch appends the few cleaned columns that the counts need. The
+counts are made from each recall's first record when they are read, so a record that
+lands late corrects them, and a batch that runs again changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from .. import rules
-from ..operators.dedupe import keep_first
-from ..operators.marts import gold_hazard_month_from_counts
-from ..operators.silver import clean_recalls
+from ..operators.marts import gold_hazard_month
 from .bronze_stream import landed_record_stream
-from .bucketed_table import BUCKET, BucketedTable
-
-_SLIM = ("ingest_seq", "recall_number", "hazard_tag", "initiated_year", "initiated_month", "is_class_i",
-         "days_to_classify")
-_MONTH_KEYS = ("hazard_tag", "initiated_year", "initiated_month")
-_MONTHS_TAG = "months:"
-_BATCH_TAG = "batch:"
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    dated = rows.where(F.col("initiated_year").isNotNull() & F.col("initiated_month").isNotNull())
-    s = F.lit(sign).cast("long")
-    return dated.select(
-        F.coalesce("hazard_tag", F.lit(rules.HAZARD_NO_REASON)).alias("hazard_tag"), "initiated_year",
-        "initiated_month", s.alias("recalls"), (s * F.col("is_class_i")).alias("class_i"),
-        (s * F.coalesce(F.col("days_to_classify"), F.lit(0))).cast("long").alias("_lag_sum"),
-        (s * F.col("days_to_classify").isNotNull().cast("long")).alias("_lag_n"))
-
-
-def _sum_months(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_MONTH_KEYS).agg(*[F.sum(c).cast("long").alias(c)
-                                           for c in ("recalls", "class_i", "_lag_sum", "_lag_n")])
-
+from .incremental import append_landed, current_recalls
 
-class HazardMonthState:
-    """Winners and month totals kept under ``root``."""
+COUNTED = ("recall_number", "hazard_tag", "initiated_year", "initiated_month", "is_class_i", "days_to_classify")
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.winners = BucketedTable(spark, f"{self.root}/winners", "recall_number", buckets)
 
-    def _months_path(self, version: str) -> str:
-        return f"{self.root}/months/{version}"
-
-    def months(self) -> DataFrame | None:
-        version = self.winners.latest_tagged(_MONTHS_TAG)
-        return None if version is None else self.spark.read.parquet(self._months_path(version))
-
-    def done(self, batch_id: int) -> bool:
-        tags = self.winners.tags()
-        return bool(tags is not None and tags.where(F.col("tag") == f"{_BATCH_TAG}{batch_id}").take(1))
-
-    def apply(self, records: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of raw records into the state (a no-op if already committed)."""
-        if self.done(batch_id):
-            return
-        slim = self.winners.bucket_of(clean_recalls(records).select(*_SLIM))
-        touched = [r[BUCKET] for r in slim.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
-        current = self.winners.read(only=touched)
-        rows = slim if current is None else current.unionByName(slim)
-        new = keep_first(rows, "recall_number", "ingest_seq")
-        if current is None:
-            delta = _contributions(slim, 1)
-        else:
-            keys = slim.select(F.col("recall_number").alias("_key")).distinct()
-            in_batch = F.col("recall_number").eqNullSafe(F.col("_key"))
-            hit = current.join(keys, in_batch, "left_semi")
-            # Winners among the batch's recall numbers, before and after: unchanged ones cancel out.
-            new_hit = new.join(keys, in_batch, "left_semi")
-            delta = _contributions(new_hit, 1).unionByName(_contributions(hit, -1))
-        previous = self.months()
-        totals = delta if previous is None else previous.unionByName(delta)
-        version = self.winners.new_version(f"b{batch_id:012d}-")
-        months = _sum_months(totals).where(F.col("recalls") != 0)
-        months.write.mode("errorifexists").parquet(self._months_path(version))
-        self.winners.commit_buckets(new, touched, [f"{_MONTHS_TAG}{version}", f"{_BATCH_TAG}{batch_id}"],
-                                    version=version)
-
-    def hazard_month(self) -> DataFrame:
-        """The hazard-month mart over everything folded in so far."""
-        months = self.months()
-        if months is None:
-            raise ValueError("no records have been folded in yet")
-        return gold_hazard_month_from_counts(months)
-
-
-def run_hazard_month_stream(spark: SparkSession, landing_folder: str, state_root: str, checkpoint_folder: str,
+def run_hazard_month_stream(spark: SparkSession, landing_folder: str, recalls_folder: str, checkpoint_folder: str,
                             max_files_per_trigger: int | None = None) -> None:
-    """Fold every file landed so far into the hazard-month state, then stop."""
-    state = HazardMonthState(spark, state_root)
+    """Append the recalls of every file landed so far to the table in ``recalls_folder``, then stop."""
     stream = landed_record_stream(spark, landing_folder, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: state.apply(df, batch_id))
+    query = (stream.writeStream.foreachBatch(lambda df, _: append_landed(df, recalls_folder, COUNTED))
              .option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def hazard_month(spark: SparkSession, recalls_folder: str) -> DataFrame:
+    """The hazard-month mart over everything appended so far."""
+    return gold_hazard_month(current_recalls(spark, recalls_folder))

@@ -1,52 +1,27 @@
-"""Incremental load of newly landed files into the cleaned recall table.
+"""Incremental load of newly landed records into the cleaned recall table.
 
-Each batch of whole landed files is merged into a bucketed copy of
-silver_recall: only buckets holding a recall number of the batch are
-rewritten, and the merged file ids are committed together with them, so
-reprocessing a file already merged changes nothing and a batch stopped
-part-way can simply be run again.
+Every batch is cleaned and appended; which record of a recall is first is
+decided when the table is read. So batches may come in any order, and one that
+was stopped part-way, or arrives again, changes nothing when appended once more. A
+warehouse rebuild gives the compact table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.dedupe import keep_first
-from ..operators.silver import SILVER_RECALL_COLUMNS, clean_recalls
-from .bucketed_table import BUCKET, BucketedTable
-
-ORDER = "ingest_seq"
-
-
-def recall_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
-    """The bucketed cleaned-recall table kept under ``root``."""
-    return BucketedTable(spark, root, "recall_number", buckets)
-
-
-def merge_landed_batch(table: BucketedTable, batch: DataFrame) -> str | None:
-    """Merge raw records of whole landed files (with ``file_id`` and ``ingest_seq``) into the table.
-
-    Files already merged are skipped. Per recall number the row with the
-    lowest ingest_seq wins, even when it lands after a later copy, which it
-    then replaces. Returns the committed version, or None when nothing was new.
-    """
-    merged = table.tags()
-    fresh = batch
-    if merged is not None:
-        fresh = batch.join(merged.select(F.col("tag").cast("long").alias("file_id")), "file_id", "left_anti")
-    cleaned = table.bucket_of(clean_recalls(fresh).select(ORDER, *SILVER_RECALL_COLUMNS))
-    touched = [r[BUCKET] for r in cleaned.select(BUCKET).distinct().collect()]  # at most table.buckets values
-    file_ids = [str(r["file_id"]) for r in fresh.select("file_id").distinct().collect()]  # file ids of one batch
-    if not touched:
-        return None
-    current = table.read(only=touched)
-    rows = cleaned if current is None else current.unionByName(cleaned)
-    winners = keep_first(rows, "recall_number", ORDER)
-    return table.commit_buckets(winners, touched, file_ids)
-
-
-def current_recalls(table: BucketedTable) -> DataFrame | None:
-    """The merged cleaned recalls, as silver_recall columns."""
-    rows = table.read()
-    return None if rows is None else rows.select(*SILVER_RECALL_COLUMNS)
+from ..operators.silver import ORDER_COL, SILVER_RECALL_COLUMNS, clean_recalls
+
+
+def append_landed(records: DataFrame, folder: str, columns: Sequence[str] = SILVER_RECALL_COLUMNS) -> None:
+    """Append the cleaned ``columns`` of a batch of raw records to the table in ``folder``."""
+    clean_recalls(records).select(ORDER_COL, *columns).write.mode("append").parquet(folder)
+
+
+def current_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per recall number over all appended batches: the record that landed first."""
+    rows = spark.read.parquet(folder)
+    return keep_first(rows, "recall_number", ORDER_COL).drop(ORDER_COL)

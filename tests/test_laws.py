@@ -10,17 +10,18 @@ from recallhouse.sources import tables
 
 def test_silver_laws(spark, odd):
     raw = tables.enforcement_raw(spark, odd)
-    t = silver.build_silver(raw)
+    base = silver.clean_recalls(raw)
+    recalls, firms = silver.silver_recall(base), silver.silver_firm(base)
     distinct_numbers = raw.select("recall_number").distinct().count()
-    n = t.recalls.count()
+    n = recalls.count()
     assert n == distinct_numbers
-    assert t.firms.count() == t.recalls.select("firm_key").distinct().count()
-    bridge = t.exposure
+    assert firms.count() == recalls.select("firm_key").distinct().count()
+    bridge = silver.silver_exposure(base)
     assert bridge.select("recall_number").distinct().count() == distinct_numbers
     per_recall = bridge.groupBy("recall_number", "exposure_basis").agg(F.count(F.lit(1)).alias("n"))
     assert per_recall.where((F.col("exposure_basis") == "nationwide") & (F.col("n") != 52)).count() == 0
     assert bridge.groupBy("recall_number", "state").count().where("count > 1").count() == 0
-    flags = t.recalls.select("is_class_i", "is_nationwide", "is_stale_ongoing").where(
+    flags = recalls.select("is_class_i", "is_nationwide", "is_stale_ongoing").where(
         "is_class_i IS NULL OR is_nationwide IS NULL OR is_stale_ongoing IS NULL")
     assert flags.count() == 0
 

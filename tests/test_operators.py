@@ -113,8 +113,7 @@ def test_state_year_matches_bridge_join(spark):
 
 def test_quality_gates_empty_input(spark):
     base = silver.clean_recalls(raw_frame(spark, []))
-    t = silver.SilverTables(base, silver.silver_recall(base), silver.silver_firm(base), silver.silver_exposure(base))
-    snap = quality.quality_snapshot(t.recalls, t.exposure, t.firms)
+    snap = quality.quality_snapshot(base, silver.silver_exposure(base), silver.silver_firm(base))
     (row,) = snap.collect()
     assert row["recalls"] == 0 and row["avg_name_variants"] is None
     gates = {r["name"]: (r["value"], r["passed"]) for r in quality.quality_gates(snap).collect()}
