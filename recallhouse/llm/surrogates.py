@@ -3,10 +3,10 @@
 A surrogate comes from a keyed permutation of all values of the same format: a
 digit stays a digit, a vowel a vowel, a capital a capital, in the same script. So
 equal values get equal surrogates in every document, and different values
-different ones, without a table of them. Results that mustn't occur (the value
-itself, a known given name for an unknown one) are permuted again until they are
-allowed, which keeps the permutation one-to-one. Given names are
-permuted among the names of the same gender and script.
+different ones, without a table of them. Results that would collide (a known given
+name for an unknown one) are permuted again until they are allowed, which keeps the
+permutation one-to-one. Known given names change places with others of the
+same gender and script.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class Permutation:
         self._key = key
 
     def __call__(self, x: int, n: int, tweak: str, allowed: Callable[[int], bool] = lambda y: True) -> int:
-        """The image of ``x`` among the allowed numbers below ``n``; ``x`` itself only where nothing else is."""
+        """The image of ``x`` among the allowed numbers below ``n``; ``x`` itself in about one of ``n`` cases."""
         half = max(1, (max(1, n - 1).bit_length() + 1) // 2)
         y = x
         while True:
@@ -57,6 +57,10 @@ class Permutation:
             if y == x or y < n and allowed(y):
                 return y
 
+    def ring(self, names: tuple[str, ...]) -> list[str]:
+        """``names`` in keyed order; taking each one's neighbour never gives the name itself."""
+        return sorted(names, key=lambda name: hashlib.blake2b(name.encode(), key=self._key).digest())
+
 
 def _replace(value: str, tweak: str, permute: Permutation, allowed: Callable[[str], bool] = lambda s: True) -> str:
     """Permute the characters of ``value`` that have an alphabet, all together; the others and capitals stay."""
@@ -78,7 +82,8 @@ def _replace(value: str, tweak: str, permute: Permutation, allowed: Callable[[st
 
 def _given(name: str, permute: Permutation) -> str:
     if pool := _POOLS.get(name):
-        return pool[permute(pool.index(name), len(pool), pool[0])]
+        ring = permute.ring(pool)
+        return ring[ring.index(name) - 1]
     return _replace(name, "given", permute, lambda s: s not in _POOLS)
 
 
