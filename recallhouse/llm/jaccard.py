@@ -172,10 +172,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     and is linked with nothing. Equal sets are compared once. doc_id must not be null; rows that
     share one are linked.
     """
-    sketches = written(_sketches(docs, width, percent), "shingles")
+    # Kept tokens are most of the data, so they aren't stored: reading the texts twice costs less than a table of hashes.
+    full = _sketches(docs, width, percent)
+    sketches = written(full.drop("tokens"), "shingles")
     # Copies collapse before the shuffle, in each task.
-    distinct = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        *(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "spare")), F.first("tokens").alias("tokens"))
+    distinct = full.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("spare").alias("spare"), F.first("tokens").alias("tokens"))
     equal = written(sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")), "distinct-sets")
     groups = written(equal.join(_candidate_groups(distinct), "set_id").select("doc_id", "n_shingles", "candidates"), "groups")
