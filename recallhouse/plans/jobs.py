@@ -580,5 +580,5 @@ def warehouse_sql(spark: SparkSession, folder: str,
 def recall_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The full refresh over all raw records; one summary row."""
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    return refresh.run_refresh(wh, _raw(spark, folder), tables.state_population(spark, folder),
-                               scratch_path(spark, "reports"))
+    return refresh.run_refresh(wh, _raw(spark, folder), tables.state_population(spark, folder), scratch_path(
+        spark, "reports")).select("silver_recalls", "bronze_rows", "quality_passed", "top_firm", "worst_state")

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import quality
+from ..session import scratch_path
+from ..sources import records
 from .warehouse import Warehouse
 
 
 def run_refresh(warehouse: Warehouse, raw: DataFrame, population: DataFrame, reports_folder: str) -> DataFrame:
     """Rebuild every table from all raw records, evaluate the gates, export the
-    five reports and return the run summary as one row: silver_recalls,
-    bronze_rows, quality_passed, top_firm and worst_state.
+    five reports and return the run summary as one row: bronze_rows,
+    quality_passed and the columns of the headline.
 
     Silver is built from the raw records, not from bronze. Gates are advisory:
     a failed gate still completes the run. Reports go to a folder named after the
-    warehouse version, so a run that was stopped can simply be started again. Fails with ``ValueError`` when there
-    are no raw records.
+    warehouse version, so a run that was stopped can simply be started again.
+    Fails with ``ValueError`` when there are no raw records.
     """
     if not raw.take(1):
         raise ValueError("no raw records to load")
@@ -28,18 +30,16 @@ def run_refresh(warehouse: Warehouse, raw: DataFrame, population: DataFrame, rep
     snapshot = raw.sparkSession.read.parquet(f"{kept}_snapshot")
     quality.quality_gates(snapshot).write.mode("errorifexists").parquet(f"{kept}_gates")
     warehouse.export_reports(f"{reports_folder.rstrip('/')}/{version}").collect()
-    verdict = quality.quality_verdict(snapshot)
-    head = warehouse.headline()
-    counts = warehouse.load_counts()
-    parts = [
-        counts.select("silver_recalls", "bronze_rows", F.lit(None).cast("boolean").alias("quality_passed"),
-                      F.lit(None).cast("string").alias("top_firm"), F.lit(None).cast("string").alias("worst_state")),
-        verdict.select(F.lit(None).cast("long").alias("silver_recalls"), F.lit(None).cast("long").alias("bronze_rows"),
-                       F.col("all_passed").alias("quality_passed"), F.lit(None).cast("string").alias("top_firm"),
-                       F.lit(None).cast("string").alias("worst_state")),
-        head.select(F.lit(None).cast("long").alias("silver_recalls"), F.lit(None).cast("long").alias("bronze_rows"),
-                    F.lit(None).cast("boolean").alias("quality_passed"), "top_firm", "worst_state"),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.agg(*[F.max(c).alias(c) for c in ("silver_recalls", "bronze_rows", "quality_passed",
-                                                      "top_firm", "worst_state")])
+    parts = (warehouse.load_counts(),
+             quality.quality_verdict(snapshot).select(F.col("all_passed").alias("quality_passed")),
+             warehouse.headline(snapshot).drop("silver_recalls"))
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
+def refresh_from_files(warehouse: Warehouse, landed_folder: str, population: DataFrame, reports_folder: str) -> DataFrame:
+    """:func:`run_refresh` over every record of all files in ``landed_folder``, which are read once."""
+    spark = warehouse.spark
+    path = scratch_path(spark, "landed-records")
+    records.load_landed_files(spark, landed_folder).write.parquet(path)
+    return run_refresh(warehouse, spark.read.schema(records.RECORD_SCHEMA).parquet(path), population, reports_folder)

@@ -9,10 +9,10 @@ overwritten or deleted in place.
 
 from __future__ import annotations
 
-import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +46,19 @@ class Warehouse:
         try:
             commits = self.spark.read.option("recursiveFileLookup", True).text(
                 f"{self.root.rstrip('/')}/{_COMMITS}")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = commits.agg(F.max("value").alias("v")).take(1)
         return row[0]["v"] if row and row[0]["v"] else None
 
+    def _next_version(self) -> str:
+        """A name that sorts after every committed version, whatever the clock of the host says."""
+        last = self.current_version()
+        number = int(last[1:].split("-")[0]) + 1 if last else 1
+        return f"v{number:015d}-{uuid.uuid4().hex[:8]}"
+
     def table(self, name: str, version: str | None = None) -> DataFrame:
         """One stored table of a version (the current one by default)."""
         version = version or self.current_version()
@@ -79,7 +87,7 @@ class Warehouse:
         dedupe shuffle and the regular expressions run once for all the
         tables that derive from them; marts are built from the written silver.
         """
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = self._next_version()
         path = self._version_path(version)
 
         def write(df: DataFrame, name: str) -> DataFrame:
@@ -165,7 +173,7 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
-    def headline(self) -> DataFrame:
-        """The one-row run summary over the current tables."""
-        return reports.headline(self.snapshot(), reports.top_firms(self.watchlist(), 1),
+    def headline(self, snapshot: DataFrame | None = None) -> DataFrame:
+        """The one-row run summary over the current tables, and their quality snapshot if it is at hand."""
+        return reports.headline(snapshot or self.snapshot(), reports.top_firms_from_scorecard(self.table("gold_firm_scorecard"), 1),
                                 reports.top_state_burden(self.table("gold_state_year"), 1))

@@ -8,10 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from recallhouse.operators import estimates, marts, silver
+from recallhouse.operators import estimates, marts, quality, silver
 from recallhouse.plans import refresh
 from recallhouse.plans.warehouse import TABLES, Warehouse
-from recallhouse.sources import tables
+from recallhouse.sources import records, tables
 
 
 def test_distinct_firm_estimates_within_five_percent(spark, sf001):
@@ -51,7 +51,7 @@ def test_rebuild_twice_is_identical_and_exports(spark, sf001):
     v1 = wh.current_version()
     second = dict(map(tuple, wh.rebuild(raw, pop).collect()))
     v2 = wh.current_version()
-    assert v1 != v2 and first == second and set(first) == set(TABLES)
+    assert v1 < v2 and first == second and set(first) == set(TABLES)
     for name in TABLES:
         a = sorted(map(tuple, wh.table(name, v1).collect()), key=repr)
         b = sorted(map(tuple, wh.table(name, v2).collect()), key=repr)
@@ -68,3 +68,16 @@ def test_refresh_fails_without_input(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="recallhouse-wh-"))
     with pytest.raises(ValueError):
         refresh.run_refresh(wh, raw, tables.state_population(spark, sf001), tempfile.mkdtemp() + "/r")
+
+
+def test_refresh_from_files_twice_gives_the_same_row(spark, sf001):
+    raw, pop = tables.enforcement_raw(spark, sf001), tables.state_population(spark, sf001)
+    root = tempfile.mkdtemp(prefix="recallhouse-files-")
+    records.sink_raw_json(raw.coalesce(1).orderBy("ingest_seq"), f"{root}/landed")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    first, second = (refresh.refresh_from_files(wh, f"{root}/landed", pop, f"{root}/reports").first() for _ in range(2))
+    assert first == second
+    assert first["bronze_rows"] == raw.count() and first["silver_recalls"] == wh.table("silver_recall").count()
+    best = wh.watchlist().where("watch_rank = 1").first()
+    assert (first["top_firm"], first["top_firm_flag"]) == (best["example_name"], best["firm_flag"])
+    assert first["quality_passed"] == all(r["passed"] for r in quality.quality_gates(wh.snapshot()).collect())

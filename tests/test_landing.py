@@ -45,6 +45,18 @@ def test_csv_files_with_other_headers(spark):
     assert sorted(map(tuple, got)) == [("F-1", "A"), ("F-2", "B"), ("F-3", None)]
 
 
+def test_landing_order_is_by_file_then_place(spark):
+    folder = _folder()
+    names = [{"recalling_firm": f"Firm {i:02}"} for i in range(12)]
+    for name, text in (("1.json", json.dumps(names[:3])), ("2.csv", "recalling_firm\nFirm 03\nFirm 04\nFirm 05\n"),
+                       ("3.txt", "\n".join(map(json.dumps, names[6:9]))), ("4.json", json.dumps({"results": names[9:]}, indent=1))):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    got = records.load_landed_files(spark, folder).orderBy("ingest_seq").collect()
+    assert [r["recalling_firm"] for r in got] == [r["recalling_firm"] for r in names]
+    assert len({r["ingest_seq"] for r in got}) == 12
+
+
 def test_api_body_with_text_after_it_is_invalid(spark):
     pages = spark.createDataFrame([(1, 0, 200, '{"results": [{"recall_number": "F-1"}]}'),
                                    (2, 0, 200, '{"results": [{"recall_number": "F-2"}]} <html>')],
