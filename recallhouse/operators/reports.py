@@ -208,3 +208,43 @@ def firm_hazard_profile(recalls: DataFrame, scorecard: DataFrame) -> DataFrame:
     return of_firm.join(flags, "firm_key").select(
         "firm_key", "hazard_tag", "recalls", "class_i",
         fx.rounded_ratio("recalls", "_all", 1, scale=100).alias("hazard_pct"), "firm_flag")
+
+
+def hazard_year_shift(hazard_month: DataFrame) -> DataFrame:
+    """Each hazard tag's share of every year's recalls, and its change from the nearest earlier year.
+
+    A tag without recalls in a year has a row with 0. Tags and years are few, as the data
+    model bounds them, so a year's counts fit in one map.
+    """
+    per_year = hazard_month.groupBy("initiated_year", "hazard_tag").agg(F.sum("recalls").alias("n")).groupBy(
+        "initiated_year").agg(F.map_from_entries(F.collect_list(F.struct("hazard_tag", "n"))).alias("by_tag"),
+                              F.sum("n").alias("_all"))
+    tags = F.array_distinct(F.flatten(F.collect_list(F.map_keys("by_tag")).over(Window.partitionBy())))
+    counts = per_year.withColumn("_tags", tags).withColumn("hazard_tag", F.explode("_tags")).withColumn(
+        "recalls", F.coalesce(F.try_element_at("by_tag", F.col("hazard_tag")), F.lit(0)).cast("long"))
+    shares = counts.withColumn("share_pct", fx.rounded_ratio("recalls", "_all", 1, scale=100))
+    before = F.lag("share_pct").over(Window.partitionBy("hazard_tag").orderBy("initiated_year"))
+    return shares.select("hazard_tag", "initiated_year", "recalls", "share_pct",
+                         F.round(F.col("share_pct") - before, 1).alias("share_change"))
+
+
+def recall_event_summary(recalls: DataFrame) -> DataFrame:
+    """Recalls, main firm, severity, open recalls, first date and reach of each recall event.
+
+    Recalls without an event share the row with a null event_id. Counts are summed
+    per event and firm first, and an event's states are the bits of one number, so no
+    row per recall and state is made.
+    """
+    codes = F.array(*map(F.lit, rules.STATE_CODES))
+    bits = F.aggregate("states", F.lit(0).cast("long"), lambda mask, s: mask.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), (F.array_position(codes, s) - 1).cast("int"))))
+    still_open = F.col("status").eqNullSafe(rules.STATUS_ONGOING) & (F.col("is_stale_ongoing") == 0)
+    per_firm = recalls.groupBy(F.when(F.col("event_id") != "", F.col("event_id")).alias("event_id"), "firm_key").agg(
+        F.count(F.lit(1)).alias("recalls"), F.min("class_rank").alias("worst_class_rank"),
+        F.sum(still_open.cast("int")).alias("open_recalls"), F.min("initiated_on").alias("first_initiated_on"),
+        F.bit_or(bits).alias("states"))
+    return per_firm.groupBy("event_id").agg(
+        F.min(F.struct((-F.col("recalls")).alias("n"), "firm_key"))["firm_key"].alias("firm_key"),
+        F.sum("recalls").alias("recalls"), F.min("worst_class_rank").alias("worst_class_rank"),
+        F.sum("open_recalls").alias("open_recalls"), F.min("first_initiated_on").alias("first_initiated_on"),
+        F.bit_count(F.bit_or("states")).cast("long").alias("states"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from .. import functions as fx
 from .. import rules
-from ..operators import bronze, conform, dedupe, estimates, labels, marts, multisource, quality, reports, silver
-from ..session import scratch_path
+from ..operators import (aliases, bronze, conform, dedupe, estimates, history, labels, marts, multisource, quality,
+                         reports, silver)
+from ..session import scratch_path, written
 from ..sources import api, landing, records, tables
 from . import refresh
 from .warehouse import Warehouse
@@ -41,7 +42,7 @@ def _shared_base(spark: SparkSession, folder: str) -> DataFrame:
     shuffle and the regular expressions then run once, lineage is cut, and
     only the short columns that such jobs use are read, shuffled and stored.
     """
-    return _written(spark, silver.clean_recalls(_raw(spark, folder)).select(*_SHARED), "recall-base")
+    return written(silver.clean_recalls(_raw(spark, folder)).select(*_SHARED), "recall-base")
 
 
 def _per_value(raw: DataFrame, column: str, name: str, expr) -> DataFrame:
@@ -159,17 +160,17 @@ def dedupe_recalls(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_recall(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned recall table, written."""
-    return _written(spark, silver.silver_recall(silver.clean_recalls(_raw(spark, folder))), "silver_recall")
+    return written(silver.silver_recall(silver.clean_recalls(_raw(spark, folder))), "silver_recall")
 
 
 def silver_firm(spark: SparkSession, folder: str) -> DataFrame:
     """The firm dimension, written."""
-    return _written(spark, silver.silver_firm(_shared_base(spark, folder)), "silver_firm")
+    return written(silver.silver_firm(_shared_base(spark, folder)), "silver_firm")
 
 
 def silver_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The recall-to-state bridge, written."""
-    return _written(spark, silver.silver_exposure(silver.clean_recalls(_raw(spark, folder))), "silver_exposure")
+    return written(silver.silver_exposure(silver.clean_recalls(_raw(spark, folder))), "silver_exposure")
 
 
 def filter_mart_eligible(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +222,7 @@ def _scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_firm_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The firm scorecard mart, written."""
-    return _written(spark, _scorecard(spark, folder), "gold_firm_scorecard")
+    return written(_scorecard(spark, folder), "gold_firm_scorecard")
 
 
 def firm_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +286,7 @@ def _state_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_state_year(spark: SparkSession, folder: str) -> DataFrame:
     """The state-year exposure mart, written."""
-    return _written(spark, _state_year(spark, folder), "gold_state_year")
+    return written(_state_year(spark, folder), "gold_state_year")
 
 
 def rounded_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +322,7 @@ def top_state_burden(spark: SparkSession, folder: str, n: int = 15) -> DataFrame
 
 def dim_state(spark: SparkSession, folder: str) -> DataFrame:
     """The state dimension, written as a table."""
-    return _written(spark, _dim(spark, folder), "dim_state")
+    return written(_dim(spark, folder), "dim_state")
 
 
 # ---------------------------------------------------------------- hazard-month
@@ -337,7 +338,7 @@ def agg_hazard_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_hazard_month(spark: SparkSession, folder: str) -> DataFrame:
     """The hazard-month mart, written."""
-    return _written(spark, _hazard_month(spark, folder), "gold_hazard_month")
+    return written(_hazard_month(spark, folder), "gold_hazard_month")
 
 
 def cumulative_class_i(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +398,28 @@ def firm_hazard_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.firm_hazard_profile(base, marts.gold_firm_scorecard(base, silver.silver_firm(base)))
 
 
+def hazard_year_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hazard's share of the year's recalls and its change from the year before."""
+    return reports.hazard_year_shift(_hazard_month(spark, folder))
+
+
+# ---------------------------------------------------------------- events, versions and aliases
+
+def recall_event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls, severity and reach of each recall event."""
+    return reports.recall_event_summary(silver.clean_recalls(_raw(spark, folder)))
+
+
+def recall_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of each recall's status and classification over all landed records, written."""
+    return written(history.recall_version_history(_raw(spark, folder)), "recall_version_history")
+
+
+def firm_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Firm keys grouped with those that probably name the same firm."""
+    return aliases.firm_alias_groups(silver.clean_recalls(_raw(spark, folder)))
+
+
 # ---------------------------------------------------------------- quality
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,7 +506,7 @@ def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per record of every usable API page; unusable pages go to a quarantine table."""
     pages = tables.api_pages(spark, folder)
-    _written(spark, api.api_page_validation(pages), "api-quarantine")
+    written(api.api_page_validation(pages), "api-quarantine")
     return api.scan_api_pages(pages)
 
 
@@ -510,16 +533,9 @@ def multi_source_recalls(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- written tables
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a fresh folder under the session's checkpoint folder and read it back."""
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def bronze_enforcement(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record as recall number plus JSON payload, written as the bronze table."""
-    return _written(spark, bronze.bronze_enforcement(_raw(spark, folder)), "bronze_enforcement")
+    return written(bronze.bronze_enforcement(_raw(spark, folder)), "bronze_enforcement")
 
 
 def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
