@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..operators.components import connected_components
+from ..session import written
 from .grouped import map_groups
 from .shingles import mix, shingles
-from .storage import written
 
 #: What a block of a group holds at most, on average: documents and shingles.
 BLOCK_DOCUMENTS = 1500

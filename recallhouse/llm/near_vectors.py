@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..operators.components import connected_components
+from ..session import written
 from .grouped import map_groups
-from .storage import written
 from .vectors import usable
 
 #: Vectors that the rotation is learnt on, in order of a hash of their ids.

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-from .storage import written
+from ..session import checkpoint_root, written
 
 KEY_BITS = 62
 PROBE_BITS = 12
