@@ -98,7 +98,9 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     """set_id and candidates, a number that all sets share that might be similar; sets without any are left out."""
     # Tokens are dealt out once, for counting and for joining the counts; a very common token's rows only stream by.
     tokens = sketches.select("set_id", "spare", F.explode("tokens").alias("token")).repartition("token")
-    common = tokens.groupBy("token").agg(F.count(F.lit(1)).cast("int").alias("n")).where("n > 1")
+    # The count names all columns: were some pruned here, Spark would make the sets and deal out the tokens a second time.
+    rows = F.call_function("count", F.col("set_id"), F.col("spare"))
+    common = tokens.groupBy("token").agg(rows.cast("int").alias("n")).where("n > 1")
     shared = tokens.join(common.hint("merge"), "token")
     # Tokens that no other set has are the rarest; they need no row, only their number.
     chosen = shared.groupBy("set_id").agg(
