@@ -27,16 +27,19 @@ SAMPLE = 10_000
 CODE_BITS = 64
 #: Wanted share of the pairs at the threshold that meet in a table; nearer pairs meet more often.
 RECALL = 0.97
+#: Pairs at the threshold that are made to see how their codes differ, for each of two kinds.
+PAIRS = 5000
+#: Comparisons that take about as long as dealing out a vector to one more table.
+COPY_COST = 200
 #: Vectors with one key that a task compares at once; more are split into blocks, and all pairs of blocks compared.
 BLOCK = 1500
 
 
 class Codes(NamedTuple):
-    """Signs of (x - mean) @ axes are a vector's bits; ``tables`` has the bits that make each table's key."""
+    """Signs of (x - mean) @ axes are a vector's bits."""
 
     mean: np.ndarray
     axes: np.ndarray
-    tables: np.ndarray
 
     def codes(self, x: np.ndarray) -> np.ndarray:
         bits = (x - self.mean) @ self.axes > 0
@@ -56,21 +59,44 @@ def learn_rotation(x: np.ndarray, rounds: int = 50, seed: int = 3) -> tuple[np.n
     return mean, axes @ rotation
 
 
-def choose_tables(rows: int, bits: int, threshold: float, recall: float = RECALL, seed: int = 5) -> np.ndarray:
+def threshold_flips(x: np.ndarray, coder: Codes, threshold: float, seed: int = 7) -> np.ndarray:
+    """Bits that differ between the codes of unit vectors from ``x`` and of others with a cosine of ``threshold`` to them.
+
+    The first row has others turned away in any direction, the second in directions in which the data differ.
+    """
+    rng = np.random.default_rng(seed)
+    base, one, other = (x[rng.integers(len(x), size=PAIRS)] for _ in range(3))
+    codes, flips = coder.codes(base), []
+    for step in (rng.normal(size=base.shape), one - other):
+        step = step - (step * base).sum(axis=1, keepdims=True) * base
+        length = np.linalg.norm(step, axis=1, keepdims=True)
+        turned = threshold * base + math.sqrt(1 - threshold ** 2) * step / np.maximum(length, 1e-12)
+        differ = codes ^ coder.codes(turned)
+        flips.append(np.where(length[:, 0] > 1e-6, differ, differ[length.argmax()]))  # equal vectors show no direction
+    return np.stack(flips)
+
+
+def choose_tables(rows: int, bits: int, flips: np.ndarray, recall: float = RECALL, seed: int = 5) -> np.ndarray:
     """Masks of the bits of each table's key.
 
-    A key has so many bits that few dozen vectors share one, however many there
-    are. A bit differs in a pair at ``threshold`` with the probability angle / pi; from it
-    follows how many tables reach ``recall``.
+    ``flips`` has the bits that differ in pairs at the threshold, one kind of pairs per row. For
+    each length of keys, tables are added until ``recall`` of the pairs of every kind
+    meet in one. Longer keys need more tables, shorter ones more comparisons; the cheapest length is taken.
+    Without any bits all vectors are compared.
     """
-    width = min(bits, max(2, round(math.log2(max(rows, 1) / 50 + 1))))
-    same = (1 - math.acos(threshold) / math.pi) ** width
-    count = max(1, math.ceil(math.log(1 - recall) / math.log(1 - same))) if same < 1 else 1
-    rng, order = np.random.default_rng(seed), []
-    while len(order) < count * width:
-        order += list(rng.permutation(bits)[:bits // width * width])  # tables share no bits as long as there are others
-    picked = np.array(order[:count * width], np.uint64).reshape(count, width)
-    return np.bitwise_or.reduce(np.uint64(1) << picked, axis=1)
+    best, least = np.zeros(1, np.uint64), COPY_COST + rows
+    for width in range(1, bits + 1):
+        rng, order, masks = np.random.default_rng(seed), [], []
+        met, cost = np.zeros(flips.shape, bool), COPY_COST + rows / 2 ** width
+        while met.mean(axis=1).min() < recall and (len(masks) + 1) * cost < least:
+            if len(order) < width:
+                order = list(rng.permutation(bits))  # tables share no bits as long as there are others
+            picked, order = np.array(order[:width], np.uint64), order[width:]
+            masks.append(np.bitwise_or.reduce(np.uint64(1) << picked))
+            met |= (flips & masks[-1]) == 0
+        if met.mean(axis=1).min() >= recall:
+            best, least = np.array(masks, np.uint64), len(masks) * cost
+    return best
 
 
 def _unit(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
@@ -125,11 +151,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("embedding").toArrow()
-    mean, axes = learn_rotation(_unit(sample.column(0), sample.num_rows))
-    bits = axes.shape[1]
-    coder = Codes(mean, axes, choose_tables(rows, bits, threshold))
-    flips = math.acos(threshold) / math.pi
-    radius = math.ceil(bits * flips + 5 * math.sqrt(bits * flips * (1 - flips)))
+    x = _unit(sample.column(0), sample.num_rows)
+    coder = Codes(*learn_rotation(x))
+    flips = threshold_flips(x, coder, threshold)
+    tables, radius = choose_tables(rows, coder.axes.shape[1], flips), int(np.bitwise_count(flips).max())
 
     def coded(batches):
         for batch in batches:
@@ -138,7 +163,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     codes = written(distinct.select("node", "copies", "embedding").mapInArrow(
         coded, "node long, copies long, embedding array<float>, code long"), "codes")
-    masks = [int(m) for m in coder.tables.view(np.int64)]
+    masks = [int(m) for m in tables.view(np.int64)]
     keys = F.posexplode(F.array(*(F.col("code").bitwiseAND(F.lit(m)) for m in masks))).alias("table", "bucket")
     crowded = codes.select(keys).groupBy("table", "bucket").count().where(F.col("count") > BLOCK).select(
         "table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
@@ -146,7 +171,6 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         "blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
         "low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tables = coder.tables
     links = written(map_groups(
         paired.select("table", "bucket", "low", "high", "block", "node", "copies", "code", "embedding"),
         ["table", "bucket", "low", "high"], lambda g: _links(g, tables, threshold, radius), "a long, b long, links long"),

@@ -93,6 +93,35 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
     assert near_vectors.near_duplicates(vectors.limit(0)).count() == 0
 
 
+def _pairs_at(cosine, n, common, seed=4):
+    """Unit vectors with a mean cosine of ``common`` to each other, and for each another one at ``cosine``."""
+    rng = np.random.default_rng(seed)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x = unit(np.sqrt(1 - common) * unit(rng.normal(size=(n, 64))) + np.sqrt(common) * np.eye(64)[:1])
+    step = rng.normal(size=x.shape)
+    step = unit(step - (step * x).sum(1, keepdims=True) * x)
+    return x, cosine * x + np.sqrt(1 - cosine ** 2) * step
+
+
+@pytest.mark.parametrize("common", [0, 0.5])
+def test_pairs_at_the_threshold_meet_however_many_rows(common):
+    x, y = _pairs_at(0.95, 4000, common)
+    coder = near_vectors.Codes(*near_vectors.learn_rotation(x))
+    flips = near_vectors.threshold_flips(x, coder, 0.95)
+    for rows in (10_000, 1_000_000, 100_000_000):
+        tables = near_vectors.choose_tables(rows, 64, flips)
+        differ = coder.codes(x) ^ coder.codes(y)
+        assert ((differ[:, None] & tables) == 0).any(axis=1).mean() >= 0.96
+
+
+def test_near_vectors_with_a_common_mean_are_found(spark):
+    x, y = _pairs_at(0.951, 3000, 0.8)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))],
+                                    "vec_id long, embedding array<float>")
+    linked = near_vectors.near_duplicates(vectors).where("vec_id >= 3000 AND component_id <= vec_id - 3000").count()
+    assert linked >= 0.96 * 3000
+
+
 def test_top_k_equals_all_scores(spark):
     rows, vectors = _vectors(spark)
     numbers = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
