@@ -7,6 +7,8 @@ different ones, without a table of them. Results that would collide (a known giv
 name for an unknown one) are permuted again until they are allowed, which keeps the
 permutation one-to-one. Known given names change places with others of the
 same gender and script.
+
+People are found by their titles. Every other mention of their names in the same text gets the same surrogates.
 """
 
 from __future__ import annotations
@@ -80,16 +82,32 @@ def _replace(value: str, tweak: str, permute: Permutation, allowed: Callable[[st
     return spelled(permute(number, n, f"{tweak}/{form}", lambda y: allowed(spelled(y))))
 
 
-def _given(name: str, permute: Permutation) -> str:
-    if pool := _POOLS.get(name):
+def _name(word: str, permute: Permutation) -> str:
+    """The same surrogate wherever in a full name the word stands, and in capitals, too."""
+    if word.isupper() and len(word) > 1:
+        return _name(word.capitalize(), permute).upper()
+    if pool := _POOLS.get(word):
         ring = permute.ring(pool)
-        return ring[ring.index(name) - 1]
-    return _replace(name, "given", permute, lambda s: s not in _POOLS)
+        return ring[ring.index(word) - 1]
+    return _replace(word, "name", permute, lambda s: s not in _POOLS)
 
 
 def _person(m: re.Match, permute: Permutation) -> str:
-    *given, surname = m["name"].split(" ")
-    return m["title"] + " ".join([*(_given(g, permute) for g in given), _replace(surname, "surname", permute)])
+    """Titles and particles stay."""
+    return m["title"] + _NAME_WORD.sub(lambda w: w[0] if w[0].lower() in _PARTICLES else _name(w[0], permute), m["name"])
+
+
+def _further_mentions(people: list[str], permute: Permutation) -> Callable[[str], str | None]:
+    """A function that gives the surrogate of a word if it names one of ``people``, also in capitals or with a genitive s."""
+    words = {w for name in people for w in _NAME_WORD.findall(name) if len(w) > 1}
+    known = {form for w in words if w.lower() not in _PARTICLES | _COMMON for form in (w, w.upper(), w.capitalize())}
+
+    def surrogate(word: str) -> str | None:
+        if word in known:
+            return _name(word, permute)
+        return _name(word[:-1], permute) + "s" if word[-1] == "s" and word[:-1] in known else None
+
+    return surrogate
 
 
 def _email(m: re.Match, permute: Permutation) -> str:
@@ -140,7 +158,22 @@ class Kind(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_NAME = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+)?"
+#: Latin, Greek and Cyrillic capitals, and all letters of these scripts.
+_CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+_LETTER = "".join(c for c in map(chr, range(0x530)) if c.isalpha())
+#: Small words within names, which stay.
+_PARTICLES = frozenset("van von der den de del della di da do dos das du des la le les el al bin ibn ter ten zu zum zur y e".split())
+#: Words that begin sentences: they end a name, and elsewhere in a text they aren't one.
+_COMMON = frozenset((
+    "the this that these those he she it we you they his her its our your their there an and but or as at by for from if in "
+    "is no not of on so then to was when who with er sie es wir ich ihr ein eine das die dem und aber als am im in mit wenn dann "
+    "il elle ils elles nous vous je un une et mais dans ce cette él ella los las una pero en su con "
+    "он она они мы вы это но на не по как").split())
+#: A word of a name, or an initial.
+_NAME_WORD = re.compile(rf"(?<![^\W_])[{_CAPITAL}][{_LETTER}]*")
+_PARTICLE = rf"(?:(?i:{'|'.join(sorted(_PARTICLES))})[ '’])*"
+_PIECE = rf"(?:(?:[{_CAPITAL}]['’])?[{_CAPITAL}][{_LETTER}]+|[{_CAPITAL}]\.)"
+_NAME = rf"{_PARTICLE}{_PIECE}(?:(?:[ -]|(?<=\.))(?!(?i:{'|'.join(sorted(_COMMON))})\b){_PARTICLE}{_PIECE})*"
 #: What is looked for, in this order. The hint is a cheap test of whether a text can hold any.
 KINDS = (
     Kind("secret", re.compile("[=:]"), re.compile(
@@ -151,9 +184,9 @@ KINDS = (
     Kind("phone", re.compile(r"\d{3}"), re.compile(
         r"(?<![\w.])(?:\+\d{1,3}[ .-]?)(?P<number>(?:\(\d{1,4}\)|\d{1,4})[ .-]?\d{2,4}[ .-]?\d{3,4})(?!\w)|"
         r"(?<![\w.])(?P<local>\(\d{3}\) ?\d{3}[.-]\d{4}|\d{3}([.-])\d{3}\3\d{4})(?!\w)"), _phone),
-    Kind("person", re.compile(r"\b(?:M|Dr|Herr|Frau|Se[ñn]|Sr|Г)"), re.compile(
-        r"(?P<title>\b(?:Mrs?\.?|Ms\.?|Miss|Dr\.|Herrn?|Frau|M\.|Mme|Monsieur|Madame|Señora?|Sra?\.|Господин|Госпожа) )"
-        rf"(?P<name>{_NAME}(?: {_NAME})?)"), _person),
+    Kind("person", re.compile(r"\b(?:M|Dr|Prof|Herr|Frau|Se[ñn]|Sr|Г)"), re.compile(
+        r"(?P<title>\b(?:(?:Mrs?\.?|Ms\.?|Miss|Dr\.|Prof\.|Professor|Herrn?|Frau|M\.|Mme|Monsieur|Madame|Señora?|Sra?\.|Господин|Госпожа) )+)"
+        rf"(?P<name>{_NAME})"), _person),
 )
 
 
@@ -168,6 +201,7 @@ def replace_text(text: str | None, key: bytes) -> tuple[str | None, int]:
         return text, 0
     permute, found = _permutation(key), 0
     taken: list[tuple[int, int, str]] = []
+    people: list[str] = []
     for kind in KINDS:
         if not kind.hint.search(text):
             continue
@@ -175,11 +209,18 @@ def replace_text(text: str | None, key: bytes) -> tuple[str | None, int]:
             if all(m.end() <= a or b <= m.start() for a, b, _ in taken):
                 taken.append((m.start(), m.end(), kind.surrogate(m, permute)))
                 found += 1
+                if kind.name == "person":
+                    people.append(m["name"])
+    mention = _further_mentions(people, permute) if people else None
     out, at = [], 0
-    for a, b, new in sorted(taken):
+    for a, b, new in [*sorted(taken), (len(text), len(text), "")]:
+        for m in _NAME_WORD.finditer(text, at, a) if mention else ():
+            if other := mention(m[0]):
+                out += text[at:m.start()], other
+                at, found = m.end(), found + 1
         out += text[at:a], new
         at = b
-    return "".join([*out, text[at:]]), found
+    return "".join(out), found
 
 
 def with_surrogates(docs: DataFrame, key: bytes, text: str = "text", count: str = "n_replaced") -> DataFrame:

@@ -179,6 +179,20 @@ def test_surrogates_keep_type_and_identity(spark):
     assert all(sorted(permute(i, n, "t") for i in range(n)) == list(range(n)) for n in (1, 2, 9, 100))
 
 
+def test_surrogates_for_whole_names_and_further_mentions():
+    # All people and sentences here are made up for the test.
+    text = ("Dr. Anna Maria Keller met Herr Dr. Jan van Velden-Ohm and Mr. O'Brannick. Keller said: Anna Keller's car, KELLER, "
+            "Kellers Auto, Velden. The Kellerman case. Mrs. J. K. Rowden left. Mr. K. The end. Mrs. Anna came.")
+    new, found = surrogates.replace_text(text, b"key")
+    for old in ("Anna", "Maria", "Keller ", "Keller'", "KELLER", "Kellers", "Velden", "Ohm", "Brannick", "Rowden"):
+        assert old not in new
+    for same in ("Dr. ", "Herr Dr. ", " van ", " said: ", "The Kellerman case", "The end."):
+        assert same in new
+    given, _, surname = new.split(" ")[1:4]
+    assert f"{surname} said: {given} {surname}'s car, {surname.upper()}, {surname}s Auto" in new and f"Mrs. {given} came" in new
+    assert found == 6 + 6
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = _docs(spark, [*ODD, *("w " * (i % 40 + 1) for i in range(900))],
                  lambda i: None if i % 50 == 0 else "hot" if i % 3 else f"s{i % 4}")
