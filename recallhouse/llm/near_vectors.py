@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +100,25 @@ def choose_tables(rows: int, bits: int, flips: np.ndarray, recall: float = RECAL
     return best
 
 
+class Tables(NamedTuple):
+    """How vectors of one length meet: their codes, the masks of the tables' keys, and how many bits may differ."""
+
+    coder: Codes | None
+    masks: np.ndarray
+    radius: int
+
+
+#: For lengths that few vectors have: all are compared.
+ONE_TABLE = Tables(None, np.zeros(1, np.uint64), CODE_BITS)
+
+
+def learn_tables(x: np.ndarray, rows: int, threshold: float) -> Tables:
+    """Tables for ``rows`` unit vectors, of which ``x`` is a sample."""
+    coder = Codes(*learn_rotation(x))
+    flips = threshold_flips(x, coder, threshold)
+    return Tables(coder, choose_tables(rows, coder.axes.shape[1], flips), int(np.bitwise_count(flips).max()))
+
+
 def _unit(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     x = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
@@ -106,15 +126,16 @@ def _unit(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _links(group: pa.Table, tables: np.ndarray, threshold: float, radius: int) -> pa.RecordBatch:
+def _links(group: pa.Table, learnt: dict[int, Tables], threshold: float) -> pa.RecordBatch:
     """For each vector of a block or pair of blocks: vectors linked that no earlier table showed, and one to join it to."""
     nodes, copies, block = (group.column(c).to_numpy() for c in ("node", "copies", "block"))
     codes = group.column("code").to_numpy().view(np.uint64)
     table, low, high = (group.column(c)[0].as_py() for c in ("table", "low", "high"))
     x = _unit(group.column("embedding"), len(nodes))
+    _, masks, radius = learnt.get(x.shape[1], ONE_TABLE)
     differ = codes[:, None] ^ codes[None, :]
     near = np.bitwise_count(differ) <= radius
-    for mask in tables[:table]:
+    for mask in masks[:table]:
         near &= (differ & mask) != 0
     np.fill_diagonal(near, False)
     if low != high:
@@ -137,8 +158,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     n_links counts the other vectors found with a cosine of at least ``threshold``.
     component_id is the smallest vec_id reachable over such links, and kept marks the
-    row that has it. Null and zero vectors, those with null or non-finite components and
-    those of unusual length link with nothing. Equal vectors are compared once and
+    row that has it. Vectors are compared with those of their length. Null and zero vectors and
+    those with null or non-finite components link with nothing. Equal vectors are compared once and
     count as often as they occur. vec_id must be unique.
     """
     key = F.struct(F.xxhash64("embedding").alias("h"), F.xxhash64(F.lit(1), "embedding").alias("i")).alias("key")
@@ -146,34 +167,42 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     keyed = fit.select("vec_id", key, "embedding")
     distinct = written(keyed.groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")), "vectors")
-    rows = distinct.count()
-    if not rows:
+    lengths = {r["length"]: r["count"] for r in distinct.groupBy(F.size("embedding").alias("length")).count().collect()}
+    if not lengths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("embedding").toArrow()
-    x = _unit(sample.column(0), sample.num_rows)
-    coder = Codes(*learn_rotation(x))
-    flips = threshold_flips(x, coder, threshold)
-    tables, radius = choose_tables(rows, coder.axes.shape[1], flips), int(np.bitwise_count(flips).max())
+    learnt = {}
+    for length, rows in lengths.items():
+        if rows > BLOCK:
+            sample = distinct.where(F.size("embedding") == length).orderBy(F.xxhash64("node"), "node").limit(
+                SAMPLE).select("embedding").toArrow()
+            learnt[length] = learn_tables(_unit(sample.column(0), sample.num_rows), rows, threshold)
 
     def coded(batches):
         for batch in batches:
-            codes = coder.codes(_unit(batch.column("embedding"), batch.num_rows)) if batch.num_rows else np.array([], np.uint64)
+            codes = np.zeros(batch.num_rows, np.uint64)
+            of_length = pc.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+            for length in set(of_length.tolist()) & set(learnt):
+                at = np.flatnonzero(of_length == length)
+                codes[at] = learnt[length].coder.codes(_unit(batch.column("embedding").take(pa.array(at)), len(at)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], [*batch.schema.names, "code"])
 
-    codes = written(distinct.select("node", "copies", "embedding").mapInArrow(
-        coded, "node long, copies long, embedding array<float>, code long"), "codes")
-    masks = [int(m) for m in tables.view(np.int64)]
-    keys = F.posexplode(F.array(*(F.col("code").bitwiseAND(F.lit(m)) for m in masks))).alias("table", "bucket")
-    crowded = codes.select(keys).groupBy("table", "bucket").count().where(F.col("count") > BLOCK).select(
-        "table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    placed = codes.select("*", keys).join(crowded, ["table", "bucket"], "left").withColumn(
+    codes = written(distinct.select("node", "copies", "embedding", F.size("embedding").alias("length")).mapInArrow(
+        coded, "node long, copies long, embedding array<float>, length int, code long"), "codes")
+    buckets = F.array(F.lit(0).cast("long"))
+    for length, tables in learnt.items():
+        buckets = F.when(F.col("length") == length, F.array(
+            *(F.col("code").bitwiseAND(F.lit(int(m))) for m in tables.masks.view(np.int64)))).otherwise(buckets)
+    keys = F.posexplode(buckets).alias("table", "bucket")
+    crowded = codes.select("length", keys).groupBy("length", "table", "bucket").count().where(F.col("count") > BLOCK).select(
+        "length", "table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    placed = codes.select("*", keys).join(crowded, ["length", "table", "bucket"], "left").withColumn(
         "blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({
         "low": F.least("block", "other"), "high": F.greatest("block", "other")})
     links = written(map_groups(
-        paired.select("table", "bucket", "low", "high", "block", "node", "copies", "code", "embedding"),
-        ["table", "bucket", "low", "high"], lambda g: _links(g, tables, threshold, radius), "a long, b long, links long"),
+        paired.select("length", "table", "bucket", "low", "high", "block", "node", "copies", "code", "embedding"),
+        ["length", "table", "bucket", "low", "high"], lambda g: _links(g, learnt, threshold), "a long, b long, links long"),
         "vector-links")
     components = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def _top(group: pa.Table, k: int, low: int, width: int) -> pa.RecordBatch:
     order = np.argsort(ids[~query])
     exact, known = x[~query][order], ids[~query][order]
     cells = group.column("cells").filter(pa.array(~query)).to_pylist()
-    floor = np.frombuffer(b"".join(cells), np.uint8).reshape(len(known), -1)[order].astype(np.float64) * width + low
+    floor = np.frombuffer(b"".join(cells), np.uint8).reshape(len(known), x.shape[1])[order].astype(np.float64) * width + low
     # A component lies between its cell's floor and floor + width - 1.
     most = wanted @ floor.T + (width - 1) * np.maximum(wanted, 0).sum(axis=1, keepdims=True)
     found: list[tuple[int, int, int]] = []
@@ -56,8 +57,8 @@ def top_k(vectors: DataFrame, is_query: Column, numbers: Column, k: int = 5) ->
     ``vectors`` has vec_id (unique) and embedding, ``is_query`` marks the queries, and
     ``numbers`` gives the vectors to compare, arrays of longs. The score is their inner product;
     ties go to the smaller vec_id. There are fewer than ``k`` rows where there are fewer
-    others. Null vectors, those with null or non-finite components and those of unusual
-    length take no part. Of equal vectors only the k + 1 with the smallest ids can be in a result.
+    others. Vectors are compared with those of their length. Null vectors and those with null or non-finite
+    components take no part. Of equal vectors only the k + 1 with the smallest ids can be in a result.
     """
     compared = written(usable(vectors).select("vec_id", is_query.alias("query"), numbers.alias("numbers")), "numbers")
     low, high = compared.agg(F.min(F.array_min("numbers")), F.max(F.array_max("numbers"))).first()
@@ -73,9 +74,9 @@ def top_k(vectors: DataFrame, is_query: Column, numbers: Column, k: int = 5) ->
         for batch in batches:
             flat = batch.column("numbers").flatten().to_numpy()
             cells = ((flat - low) // width).astype(np.uint8).tobytes()
-            size = len(cells) // max(1, batch.num_rows)
+            ends = np.cumsum(pc.list_value_length(batch.column("numbers")).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([cells[i * size:(i + 1) * size] for i in range(batch.num_rows)], pa.binary())],
+                [*batch.columns, pa.array([cells[a:b] for a, b in zip([0, *ends[:-1]], ends)], pa.binary())],
                 [*batch.schema.names, "cells"])
 
     blocks, query_blocks = -(-candidates.count() // CANDIDATES), max(1, -(-queries.count() // QUERIES))
@@ -86,7 +87,7 @@ def top_k(vectors: DataFrame, is_query: Column, numbers: Column, k: int = 5) ->
                                every(query_blocks).alias("query_part"))
     asked = queries.select(F.lit(True).alias("query"), "vec_id", "numbers", F.lit(None).cast("binary").alias("cells"),
                            block(query_blocks).alias("query_part"), every(blocks).alias("part"))
-    best = map_groups(parts.unionByName(asked), ["part", "query_part"], lambda g: _top(g, k, low, width),
+    best = map_groups(parts.unionByName(asked).withColumn("length", F.size("numbers")), ["length", "part", "query_part"], lambda g: _top(g, k, low, width),
                       "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

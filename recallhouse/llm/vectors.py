@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame, embedding: str = "embedding") -> DataFrame:
-    """The rows whose ``embedding`` can be compared: not null or empty, all components finite, and of the usual length.
-
-    The usual length is the most frequent one, or the greater of several.
-    """
-    finite = vectors.where(F.size(embedding) > 0).where(F.forall(
+    """The rows whose ``embedding`` can be compared with others of its length: not null or empty, all components finite."""
+    return vectors.where(F.size(embedding) > 0).where(F.forall(
         embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
-    usual = finite.groupBy(F.size(embedding).alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return finite.where(F.size(embedding) == (usual["n"] if usual else 0))

@@ -133,6 +133,18 @@ def test_top_k_equals_all_scores(spark):
     assert nearest.top_k(vectors.limit(0), F.col("vec_id") == 0, numbers).count() == 0
 
 
+@pytest.mark.parametrize("block", [1500, 2])
+def test_vectors_of_each_length_are_compared(spark, monkeypatch, block):
+    monkeypatch.setattr(near_vectors, "BLOCK", block)  # a small one learns codes for each length
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(5)] + [(10, [3.0, 4.0]), (11, [3.0, 4.0]), (12, [6.0, 8.0]), (13, [4.0, -3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_duplicates(vectors).collect()}
+    assert [got[i] for i in (10, 11, 12, 13)] == [(2, 10), (2, 10), (2, 10), (0, 13)]
+    numbers = F.transform("embedding", lambda c: c.cast("long"))
+    best = nearest.top_k(vectors, F.col("vec_id").isin(0, 10), numbers, 2).collect()
+    assert sorted(map(tuple, best)) == [(0, 1, 1, 5), (0, 2, 2, 5), (10, 1, 12, 50), (10, 2, 11, 25)]
+
+
 def test_archives_round_trip(spark):
     html = ["<p>" + "é" * 9000, None, "", "short", "short", "WARC/1.1\r\n\r\n0\r\n\r\n" * 2000, "b" * 100, "b" * 100, "b" * 99, "b" * 99]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\nX: y" if i else None, h) for i, h in enumerate(html)],
