@@ -6,7 +6,9 @@ All but the last return the columns of ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..session import written
 from ..sources.tables import read_table
 from . import bpe, jaccard, mixing, quality, surrogates
 from .queries import SURROGATE_KEY, default_tokenizer
@@ -20,9 +22,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group linked by similar 5-word shingles."""
-    kept = jaccard.similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row, that with the smallest doc_id, of each group linked by similar 5-word shingles.
+
+    Rows count by themselves: a doc_id may be null, which comes last, or repeated.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # written, so that the numbers stay
+    groups = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

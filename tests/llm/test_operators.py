@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recallhouse.llm import (bpe, jaccard, mixing, near_vectors, nearest, quality, rollups, sharding, surrogates, warc)
+from recallhouse.llm import (bpe, jaccard, mixing, near_vectors, nearest, quality, rollups, sharding, stages, surrogates,
+                             warc)
 from recallhouse.llm.text import word_count
 
 DOCS = "doc_id long, text string, source string, extra int"
@@ -68,6 +69,15 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, width, percent, b
     assert jaccard.similar_documents(_docs(spark, texts).limit(0), width, percent).count() == 0
 
 
+def test_one_row_of_similar_ones_stays_whatever_its_id(spark):
+    rows = [(None, "a text of its own"), (None, "two rows have this text"), (7, "two rows have this text"), (3, "id three twice"),
+            (3, "id three twice"), (3, "but other words here"), (None, None), (9, "later"), (8, "later")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = stages.keep_one_of_similar(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [rows[i] for i in (0, 2, 3, 5, 6, 8)]))
+
+
 def _vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
