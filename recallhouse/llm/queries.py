@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path, written
 from ..sources.tables import read_table
-from . import bpe, jaccard, mixing, near_vectors, nearest, quality, sharding, surrogates, warc
+from . import bpe, codebooks, jaccard, licenses, mixing, near_vectors, nearest, periods, quality, sharding, surrogates, warc
 from .text import word_count
 
 
@@ -106,3 +107,41 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(rows, 8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every vector in steps of 1/256, the error summed over its label, and a digest of the codebooks."""
+    vectors = codebooks.whole_numbers(read_table(spark, folder, "embeddings"), F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256))).select("vec_id", "label", "numbers")
+    books = codebooks.learn_codebooks(vectors)
+    numbers = ",".join(str(x) for _, book in sorted(books.items()) for x in book.ravel().tolist())
+    coded = written(codebooks.encode(vectors, books), "codes")
+    labels = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, coded["label"].eqNullSafe(labels["_label"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices in every document: where the names stand, and the labels of all that was found."""
+    found = licenses.find_templates(read_table(spark, folder, "documents"))
+    names = F.filter("spans", lambda s: s["template"] < len(licenses.PHRASES))
+    joined = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform("names", lambda s: s["start"].cast("long"))
+    return found.withColumn("names", names).select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined("names").alias("base_labels"), joined("spans").alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The run with the most periods in every document of ``docs``, and digests of all runs and of the collapsed text."""
+    found = periods.with_runs(docs.select("doc_id", "text"))
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.call_function("div", F.col("best.length") * 1000, -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
