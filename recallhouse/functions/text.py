@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from .. import rules
 
 
+#: Options with which Spark's parser takes only what is JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -41,6 +45,13 @@ def hazard_tag(reason: Column | str, hazard_rules=rules.HAZARD_RULES) -> Column:
     return expr.otherwise(F.lit(rules.HAZARD_NO_MATCH))
 
 
+def all_hazards(reason: Column | str, hazard_rules=rules.HAZARD_RULES) -> Column:
+    """Labels of all hazard patterns found in the reason text, by rule order; null for a null reason."""
+    reason = _col(reason)
+    found = F.array(*[F.when(reason.rlike("(?iU)" + pattern), F.lit(label)) for label, pattern in hazard_rules])
+    return F.when(reason.isNotNull(), F.array_compact(found))
+
+
 def is_nationwide(text: Column | str, pattern: str = rules.NATIONWIDE) -> Column:
     """1 when the distribution text claims nationwide distribution, else 0 (null gives 0)."""
     return F.coalesce(_col(text).rlike("(?iU)" + pattern), F.lit(False)).cast("int")
@@ -81,5 +92,5 @@ def is_json(c: Column | str) -> Column:
     Spark's parser stops after the first value. As an element of an array with
     a mark behind it, a value followed by anything else breaks the array or lacks the mark.
     """
-    marked = F.from_json(F.concat(F.lit("["), c, F.lit(",0]")), "array<string>")
+    marked = F.from_json(F.concat(F.lit("["), c, F.lit(",0]")), "array<string>", STRICT_JSON)
     return F.coalesce((F.size(marked) == 2) & (F.try_element_at(marked, F.lit(2)) == "0"), F.lit(False))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 
+BRONZE_SCHEMA = "ingest_seq long, recall_number string, payload_json string"
 
 def bronze_enforcement(raw: DataFrame, fields: tuple[str, ...] = rules.PUBLIC_FIELDS) -> DataFrame:
     """One row per raw record, duplicates included: ingest_seq, recall_number and

@@ -7,6 +7,8 @@ reduced map-side before their shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,15 +62,17 @@ def derive_recall_columns(conformed: DataFrame) -> DataFrame:
     })
 
 
-def clean_recalls(raw: DataFrame, order: str = ORDER_COL) -> DataFrame:
+def clean_recalls(raw: DataFrame, order: str = ORDER_COL, also: Sequence[str] = ()) -> DataFrame:
     """Deduped, cleaned recalls: the first landed record per recall_number, with all derived columns.
 
+    ``also`` names further raw columns to keep.
+
     The dedupe runs before the derivations so the regular expressions run only
     on surviving rows; every derived value depends on its own row alone, so the
     order does not change results.
     """
     conformed = conform_schema(drop_private_columns(raw))
-    keep = [order, *[c for c in conformed.columns if c in _BASE_INPUTS]]
+    keep = [order, *also, *[c for c in conformed.columns if c in _BASE_INPUTS]]
     first = keep_first(conformed.select(*keep), "recall_number", order)
     derived = derive_recall_columns(first)
     return derived.withColumn("states", fx.exposed_states("distribution_pattern"))
@@ -87,6 +91,11 @@ def silver_recall(base: DataFrame) -> DataFrame:
     return base.select(*SILVER_RECALL_COLUMNS)
 
 
+def stored_recalls(base: DataFrame) -> DataFrame:
+    """The silver_recall columns, and with them the landing order and the exposed states that the other tables are built from."""
+    return base.select(*SILVER_RECALL_COLUMNS, ORDER_COL, "states")
+
+
 def silver_firm(base: DataFrame, order: str = ORDER_COL) -> DataFrame:
     """Firm dimension: one row per firm_key.
 

@@ -8,13 +8,15 @@ write them to the session's checkpoint folder first.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import functions as fx
 from .. import rules
-from ..operators import (aliases, bronze, conform, dedupe, estimates, history, labels, marts, multisource, quality,
-                         reports, silver)
+from ..operators import (aliases, backlog, bronze, bursts, changes, combinations, conform, dedupe, estimates, exposure, history,
+                         labels, lots, marts, multisource, prediction, quality, reports, search, shifts, silver, triage)
 from ..session import scratch_path, written
 from ..sources import api, landing, records, tables
 from . import refresh
@@ -420,6 +422,76 @@ def firm_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     return aliases.firm_alias_groups(silver.clean_recalls(_raw(spark, folder)))
 
 
+def firm_recall_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each firm's recalls grouped into bursts without a quiet time of more than 90 days."""
+    return bursts.firm_recall_bursts(silver.clean_recalls(_raw(spark, folder)))
+
+
+def repeated_lot_recalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls of lots that the same firm had already recalled."""
+    return lots.repeated_lot_recalls(silver.clean_recalls(_raw(spark, folder), also=["code_info"]))
+
+
+def watchlist_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Firms that joined or left the watchlist or changed their flag, at the end of each year."""
+    return changes.watchlist_changes(_raw(spark, folder))
+
+
+#: What people who answer for food safety ask for most.
+SEARCHES = {1: "listeria soft ripened cheese", 2: "undeclared milk chocolate", 3: "metal baby food", 4: "glass fragments",
+            5: "salmonella peanut butter"}
+
+
+def recall_text_search(spark: SparkSession, folder: str, queries: Mapping[int, str] = SEARCHES) -> DataFrame:
+    """The ten best matching recalls for each query, from a word index that is written first."""
+    recalls = silver.clean_recalls(_raw(spark, folder)).where(F.col("recall_number").isNotNull())
+    path = scratch_path(spark, "recall-index")
+    text = F.concat(F.coalesce("reason_for_recall", F.lit("")), F.lit(" "), F.coalesce("product_description", F.lit("")))
+    search.build_index(recalls, text, "recall_number", path)
+    return search.search(spark, path, queries).withColumnRenamed("key", "recall_number")
+
+
+# ---------------------------------------------------------------- months, totals and outlook
+
+def hazard_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The months in which a hazard's number of recalls shifted lastingly."""
+    return shifts.hazard_change_points(gold_hazard_month(spark, folder))
+
+
+def hazard_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Hazards that recalls name together, and how much more often than by chance."""
+    return combinations.hazard_combinations(silver.clean_recalls(_raw(spark, folder)))
+
+
+def exposure_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls and exposures by state, year and hazard, with all subtotals."""
+    return exposure.exposure_totals(silver.clean_recalls(_raw(spark, folder)))
+
+
+def distinct_firms_any_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls and estimated firms in spans of 3, 12 and 36 months, from one stored summary per month."""
+    months = written(estimates.monthly_firm_sketches(silver.clean_recalls(_raw(spark, folder))), "firm-sketches")
+    return estimates.distinct_firms_any_span(months)
+
+
+def open_recall_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls opened, closed and still open at the end of each month."""
+    return backlog.open_recall_backlog(_raw(spark, folder))
+
+
+def recall_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Recalls per hazard and month, known ones and those to expect once late records have landed."""
+    raw = _raw(spark, folder)
+    return backlog.recall_nowcast(silver.clean_recalls(raw, also=["landed_at"]), raw)
+
+
+def class_i_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely recalls without a class are Class I; the model and its quality on held-out recalls are written first."""
+    recalls = written(silver.clean_recalls(_raw(spark, folder)).select(
+        "recall_number", "event_id", "class_rank", "is_class_i", *prediction.TEXTS), "classified-recalls")
+    return prediction.class_i_prediction(recalls, prediction.train(recalls, scratch_path(spark, "class-model")))
+
+
 # ---------------------------------------------------------------- quality
 
 def _snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,24 +575,36 @@ def approx_report_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- API pages and landing
 
+def _parsed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The API pages, parsed once and written, as their records and their problems are read apart."""
+    return written(api.parsed_pages(tables.api_pages(spark, folder)), "api-pages")
+
+
 def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per record of every usable API page; unusable pages go to a quarantine table."""
-    pages = tables.api_pages(spark, folder)
+    pages = _parsed_pages(spark, folder)
     written(api.api_page_validation(pages), "api-quarantine")
     return api.scan_api_pages(pages)
 
 
 def api_page_validation(spark: SparkSession, folder: str) -> DataFrame:
     """API pages that cannot be used, with the reason."""
-    return api.api_page_validation(tables.api_pages(spark, folder))
+    return api.api_page_validation(api.parsed_pages(tables.api_pages(spark, folder)))
 
 
 def flatten_columns(spark: SparkSession, folder: str) -> DataFrame:
     """API records flattened to leaf-named columns."""
-    return api.scan_api_pages(tables.api_pages(spark, folder)).select(
+    return api.scan_api_pages(api.parsed_pages(tables.api_pages(spark, folder))).select(
         "page_id", "position", "recall_number", "recalling_firm", "state", "fei_number")
 
 
+def fetched_recall_triage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each fetched API record is news to the warehouse, and what was known of its firm; unusable pages go to a quarantine table."""
+    pages = _parsed_pages(spark, folder)
+    written(api.api_page_validation(pages), "api-quarantine")
+    return triage.fetched_recall_triage(api.scan_api_pages(pages).join(pages.select("page_id", "fetched_at"), "page_id"), _raw(spark, folder))
+
+
 def landing_source_select(spark: SparkSession, folder: str, explicit_path: str | None = None) -> DataFrame:
     """The landed file a run loads when none is named."""
     return landing.landing_source_select(tables.landing_files(spark, folder), explicit_path)
@@ -528,7 +612,7 @@ def landing_source_select(spark: SparkSession, folder: str, explicit_path: str |
 
 def multi_source_recalls(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned recall set over landed file records and API records."""
-    return multisource.multi_source_recalls(_raw(spark, folder), api.scan_api_pages(tables.api_pages(spark, folder)))
+    return multisource.multi_source_recalls(_raw(spark, folder), api.scan_api_pages(api.parsed_pages(tables.api_pages(spark, folder))))
 
 
 # ---------------------------------------------------------------- written tables
@@ -547,19 +631,12 @@ def sink_raw_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three silver tables from one deduped recall set; report their row counts."""
-    root = scratch_path(spark, "silver")
-    base = silver.clean_recalls(_raw(spark, folder))
-    base.write.mode("errorifexists").parquet(f"{root}/_recall_base")
-    base = spark.read.parquet(f"{root}/_recall_base")
-    outputs = {"recalls": silver.silver_recall(base), "firms": silver.silver_firm(base),
-               "exposure_rows": silver.silver_exposure(base)}
-    counts = []
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}")
-        counts.append(spark.read.parquet(f"{root}/{name}").select(
-            *[(F.lit(1) if n == name else F.lit(0)).cast("long").alias(n) for n in outputs]))
+    recalls = written(silver.stored_recalls(silver.clean_recalls(_raw(spark, folder))), "silver_recall")
+    outputs = {"recalls": recalls, "firms": written(silver.silver_firm(recalls), "silver_firm"),
+               "exposure_rows": written(silver.silver_exposure(recalls), "silver_exposure")}
+    counts = [df.select(*[F.lit(int(n == name)).cast("long").alias(n) for n in outputs]) for name, df in outputs.items()]
     stacked = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return stacked.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in outputs])
+    return stacked.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in outputs])
 
 
 def _warehouse(spark: SparkSession, folder: str) -> Warehouse:

@@ -25,7 +25,6 @@ TABLES: tuple[str, ...] = (
 
 REPORTS: tuple[str, ...] = ("firm_watchlist", "state_year", "hazard_month", "quality_gates", "firm_scorecard_full")
 
-_BASE = "_recall_base"
 _COMMITS = "_commits"
 
 
@@ -64,7 +63,8 @@ class Warehouse:
         version = version or self.current_version()
         if version is None:
             raise ValueError("the warehouse has no committed version yet")
-        return self.spark.read.parquet(f"{self._version_path(version)}/{name}")
+        stored = self.spark.read.parquet(f"{self._version_path(version)}/{name}")
+        return silver.silver_recall(stored) if name == "silver_recall" else stored
 
     def register_views(self, version: str | None = None) -> None:
         """Expose the eight tables of a version as temporary views named after them."""
@@ -83,9 +83,9 @@ class Warehouse:
         """Replace all eight tables from raw records and the state population; returns
         (table_name, row_count) per table, counted on the written files.
 
-        The cleaned, deduped recalls are written once and read back, so the
-        dedupe shuffle and the regular expressions run once for all the
-        tables that derive from them; marts are built from the written silver.
+        The cleaned, deduped recalls are written once, as silver_recall with two short columns more, and read
+        back. So the dedupe shuffle and the regular expressions run once for all the
+        tables that derive from them, and long texts are stored once beside bronze.
         """
         version = self._next_version()
         path = self._version_path(version)
@@ -96,13 +96,12 @@ class Warehouse:
 
         write(bronze.bronze_enforcement(raw), "bronze_enforcement")
         dim = write(marts.dim_state(population), "dim_state")
-        base = write(silver.clean_recalls(raw), _BASE)
-        recalls = write(silver.silver_recall(base), "silver_recall")
+        base = write(silver.stored_recalls(silver.clean_recalls(raw)), "silver_recall")
         firms = write(silver.silver_firm(base), "silver_firm")
         write(silver.silver_exposure(base), "silver_exposure")
         write(marts.gold_firm_scorecard(base, firms), "gold_firm_scorecard")
         write(marts.gold_state_year(base, dim), "gold_state_year")
-        write(marts.gold_hazard_month(recalls), "gold_hazard_month")
+        write(marts.gold_hazard_month(base), "gold_hazard_month")
         self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("errorifexists").text(
             f"{self.root.rstrip('/')}/{_COMMITS}/{version}")
         self.register_views(version)

@@ -31,6 +31,9 @@ STATE_TOKEN = r"\b(" + "|".join(STATE_CODES) + r")\b"
 # First number in a free-text quantity: a digit, then digits or commas.
 QUANTITY = r"([0-9][0-9,]*)"
 
+# A range of lot numbers, each with at most one letter behind it.
+LOT_RANGE = r"(?i:\blot codes) ([0-9]{1,9})[A-Z]? (?i:through) ([0-9]{1,9})[A-Z]?\b"
+
 # Hazard tags: the first pattern found anywhere in the reason text wins, in
 # this order; no match gives "other" and a null reason "unspecified".
 HAZARD_RULES: tuple[tuple[str, str], ...] = (

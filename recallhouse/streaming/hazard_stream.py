@@ -26,5 +26,8 @@ def run_hazard_month_stream(spark: SparkSession, landing_folder: str, recalls_fo
 
 
 def hazard_month(spark: SparkSession, recalls_folder: str) -> DataFrame:
-    """The hazard-month mart over everything appended so far."""
-    return gold_hazard_month(current_recalls(spark, recalls_folder))
+    """The hazard-month mart over everything appended so far.
+
+    ``incremental.compact`` with the columns ``COUNTED`` shortens the table from time to time.
+    """
+    return gold_hazard_month(current_recalls(spark, recalls_folder, COUNTED))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import math
 import tempfile
 
@@ -44,6 +46,16 @@ def test_lag_quantiles_within_rank_error(spark, sf001):
             assert lo - slack <= q * n <= hi + 1 + slack, (tag, q, v)
 
 
+def _csv_rows(folder: str) -> list[list[str]]:
+    """Header and rows of a report, its part files taken in order of their names; every part has the same header."""
+    parts = []
+    for path in sorted(glob.glob(f"{folder}/*.csv")):
+        with open(path, newline="") as f:
+            parts.append(list(csv.reader(f)))
+    assert all(part[0] == parts[0][0] for part in parts)
+    return [parts[0][0], *(row for part in parts for row in part[1:])]
+
+
 def test_rebuild_twice_is_identical_and_exports(spark, sf001):
     raw, pop = tables.enforcement_raw(spark, sf001), tables.state_population(spark, sf001)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="recallhouse-wh-"))
@@ -56,7 +68,12 @@ def test_rebuild_twice_is_identical_and_exports(spark, sf001):
         a = sorted(map(tuple, wh.table(name, v1).collect()), key=repr)
         b = sorted(map(tuple, wh.table(name, v2).collect()), key=repr)
         assert a == b, name
-    counts = dict(map(tuple, wh.export_reports(tempfile.mkdtemp(prefix="recallhouse-rep-") + "/out").collect()))
+    out = tempfile.mkdtemp(prefix="recallhouse-rep-") + "/out"
+    counts = dict(map(tuple, wh.export_reports(out).collect()))
+    for name, (df, order) in wh.report_frames().items():
+        df = df.orderBy(*order).drop("_gate")
+        assert _csv_rows(f"{out}/{name}") == [df.columns, *(["" if v is None else str(v).lower() if isinstance(v, bool) else str(v)
+                                                             for v in r] for r in df.collect())], name
     assert counts["state_year"] == first["gold_state_year"]
     assert counts["firm_scorecard_full"] == first["gold_firm_scorecard"]
     assert counts["quality_gates"] == 5

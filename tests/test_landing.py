@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import tempfile
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from recallhouse.operators import marts, reports, silver
 from recallhouse.session import checkpoint_root
 from recallhouse.sources import api, records
-from recallhouse.streaming import bronze_stream, hazard_stream, incremental
+from recallhouse.streaming import bronze_stream, closures, hazard_stream, incremental
 
 ROWS = [{"ingest_seq": i, "recall_number": f"F-{i % 4}", "recalling_firm": f"Firm {i}", "classification": "Class I",
          "reason_for_recall": "Listeria", "recall_initiation_date": f"2020010{i + 1}"} for i in range(6)]
@@ -57,12 +59,14 @@ def test_landing_order_is_by_file_then_place(spark):
     assert len({r["ingest_seq"] for r in got}) == 12
 
 
-def test_api_body_with_text_after_it_is_invalid(spark):
+def test_api_body_that_is_not_json_is_invalid(spark):
     pages = spark.createDataFrame([(1, 0, 200, '{"results": [{"recall_number": "F-1"}]}'),
-                                   (2, 0, 200, '{"results": [{"recall_number": "F-2"}]} <html>')],
+                                   (2, 0, 200, '{"results": [{"recall_number": "F-2"}]} <html>'),
+                                   (3, 0, 200, "{'results': [{'recall_number': 'F-3'}]}"), (4, 0, 200, '{"results": NaN}')],
                                   "page_id long, request_skip int, http_status int, body string")
-    assert [(r["page_id"], r["problem"]) for r in api.api_page_validation(pages).collect()] == [(2, "invalid_json")]
-    assert [r["recall_number"] for r in api.scan_api_pages(pages).collect()] == ["F-1"]
+    assert [(r["page_id"], r["problem"]) for r in api.api_page_validation(api.parsed_pages(pages)).collect()] == [
+        (i, "invalid_json") for i in (2, 3, 4)]
+    assert [r["recall_number"] for r in api.scan_api_pages(api.parsed_pages(pages)).collect()] == ["F-1"]
 
 
 def _land(folder: str, name: str, rows: list[dict], days_ago: int = 0) -> None:
@@ -89,6 +93,38 @@ def test_streams_take_old_files_repeats_and_new_checkpoints(spark):
         assert sorted(map(tuple, got)) == sorted(map(tuple, marts.gold_hazard_month(want).collect()))
 
 
+def test_compressed_and_multi_line_csv(spark):
+    folder = _folder()
+    with gzip.open(os.path.join(folder, "a.csv.gz"), "wt") as f:
+        f.write('recalling_firm,"recall_number"\n"A, ""B""\nand C",F-1\n')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"recall_number": "F-2"}')
+    got = records.load_landed_files(spark, folder).orderBy("ingest_seq").collect()
+    assert [(r["recall_number"], r["recalling_firm"]) for r in got] == [("F-1", 'A, "B"\nand C'), ("F-2", None)]
+
+
+def test_nothing_landed_yet(spark):
+    folder = _folder() + "/none"
+    assert bronze_stream.read_bronze(spark, folder).count() == 0
+    assert hazard_stream.hazard_month(spark, folder).count() == 0
+    assert incremental.current_recalls(spark, folder).count() == 0
+    assert closures.recall_closures(closures.read_events(spark, folder)).count() == 0
+
+
+def test_a_file_is_merged_once_and_compaction_keeps_results(spark):
+    folder = _folder() + "/recalls"
+    raw = spark.createDataFrame(ROWS, records.RECORD_SCHEMA).withColumn("file_id", F.floor(F.col("ingest_seq") / 2))
+    want = sorted(map(tuple, silver.silver_recall(silver.clean_recalls(raw)).collect()))
+    incremental.merge_files(raw.where("file_id > 0"), folder)
+    incremental.compact(spark, folder)
+    incremental.merge_files(raw, folder)
+    assert spark.read.parquet(f"{folder}/appended").count() == 4 + 2
+    assert sorted(r["file_id"] for r in incremental.merged_files(spark, folder).collect()) == [0, 1, 2]
+    for _ in range(2):
+        assert sorted(map(tuple, incremental.current_recalls(spark, folder).collect())) == want
+        incremental.compact(spark, folder)
+
+
 def test_incremental_batches_in_any_order_and_twice(spark):
     raw, folder = spark.createDataFrame(ROWS, records.RECORD_SCHEMA), _folder() + "/recalls"
     for low, high in ((3, 6), (0, 3), (3, 6)):

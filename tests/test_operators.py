@@ -160,10 +160,10 @@ def test_api_pages_validation_and_flatten(spark):
         (5, 300, 200, '{"meta": {}}'), (6, 400, 200, "[1, 2]"), (7, 500, 200, None),
         (8, 600, 200, '{"results": {"a": 1}}'), (9, 700, 200, '{"results": []}'),
     ], "page_id long, request_skip int, http_status int, body string")
-    problems = {r["page_id"]: r["problem"] for r in api.api_page_validation(pages).collect()}
+    problems = {r["page_id"]: r["problem"] for r in api.api_page_validation(api.parsed_pages(pages)).collect()}
     assert problems == {3: "invalid_json", 4: "http_error", 5: "no_results", 6: "no_results", 7: "invalid_json",
                         8: "no_results"}
-    flat = api.scan_api_pages(pages)
+    flat = api.scan_api_pages(api.parsed_pages(pages))
     rows = sorted((r["page_id"], r["position"], r["recall_number"], r["event_id"], r["fei_number"])
                   for r in flat.collect())
     assert rows == [(1, 0, "F-1", "123", "999"), (1, 1, "F-2", None, None),
