@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     component is the smallest node reachable. Nulls and links of a node to itself
     don't count. Every round points the larger neighbours of each node to its smallest one,
     then the smaller ones, too, so paths shrink by half at least; it ends when nothing
-    changes. Only minima are gathered per node, and a node with very many links is joined
-    in parts.
+    changes. Only minima are gathered per node. They are written before they are joined to the links, as
+    Spark can then split the join at a node with very many links (``spark.sql.adaptive.skewJoin.enabled``).
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")
     edges = written(links.where("a != b").select(*ends).distinct(), "links")
@@ -27,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
         both = edges.select(F.col("node").alias("x"), F.col("component").alias("y")).unionByName(
             edges.select(F.col("component").alias("x"), F.col("node").alias("y")))
-        nearest = both.groupBy("x").agg(F.least("x", F.min("y")).alias("m"))
-        large = both.where("y > x").join(nearest, "x").select(F.col("y").alias("node"), F.col("m").alias("component"))
-        least = large.groupBy("node").agg(F.min("component").alias("m"))
+        nearest = written(both.groupBy("x").agg(F.least("x", F.min("y")).alias("m")), "links")
+        large = written(both.where("y > x").join(nearest, "x").select(F.col("y").alias("node"), F.col("m").alias("component")), "links")
+        least = written(large.groupBy("node").agg(F.min("component").alias("m")), "links")
         small = large.join(least, "node").where("component != m").select(
             F.col("component").alias("node"), F.col("m").alias("component"))
         edges = written(small.unionByName(least.withColumnRenamed("m", "component")).distinct(), "links")
