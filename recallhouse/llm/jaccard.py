@@ -58,12 +58,12 @@ def _spare(size: int, percent: int) -> int:
 
 
 def _maybe_among(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``some``, and few others, without a shuffle.
+    """The rows of ``docs`` whose row is in ``some``, and few others, without a shuffle.
 
-    The ids are hashed to a bitmap of 2^24 bits: at most 512 rows of 4 KB, so it can
+    The rows are hashed to a bitmap of 2^24 bits: at most 512 rows of 4 KB, so it can
     always be broadcast. With very many ids it only lets more rows through.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    place = F.pmod(F.xxhash64("row"), F.lit(1 << 24))
     bits = some.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
     bit = F.bitmap_bit_position("_place")
@@ -74,8 +74,8 @@ def _maybe_among(docs: DataFrame, some: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets; null without shingles), the kept tokens and how many are to spare."""
-    names = ["doc_id", "n_shingles", "set_id", "spare", "tokens"]
+    """doc_id, row, n_shingles, set_id (equal for equal sets; null without shingles), the kept tokens and how many are to spare."""
+    names = ["doc_id", "row", "n_shingles", "set_id", "spare", "tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -86,12 +86,12 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                        if len(s) else None for s in sets]
                 kept = [s[:_kept(len(s), percent)].view(np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
+                    batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
                     pa.array([_spare(len(s), percent) for s in sets], pa.int32()),
                     pa.array(kept, pa.list_(pa.int64()))], names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, spare int, tokens array<long>")
+    return docs.select("doc_id", "row", "text").mapInArrow(
+        run, "doc_id long, row long, n_shingles long, set_id long, spare int, tokens array<long>")
 
 
 def _candidate_groups(sketches: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     left = F.size("by_rarity") - F.col("spare")
     picked = chosen.where(left > 0).select("set_id", F.explode(F.slice("by_rarity", 1, left)).alias("t"))
     links = written(picked.select(F.col("set_id").alias("a"), F.col("t.token").alias("token")), "candidates")
-    first = links.groupBy("token").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = written(links.groupBy("token").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"), "candidates")
     found = connected_components(links.join(first, "token").select("a", "b"))
     roots = found.select(F.col("component").alias("set_id"), F.col("component").alias("candidates")).distinct()
     return found.select(F.col("node").alias("set_id"), F.col("component").alias("candidates")).unionByName(roots)
@@ -137,7 +137,7 @@ class _Sets:
 
 def _similar(group: pa.Table, width: int, percent: int) -> pa.RecordBatch:
     """Links (a, b) that connect the similar documents of a block or of two blocks."""
-    ids, block = group.column("doc_id").to_numpy(), group.column("block").to_numpy()
+    ids, block = group.column("row").to_numpy(), group.column("block").to_numpy()
     one_block = group.column("low")[0] == group.column("high")[0]
     hashed = [shingles(t.as_py(), width) for t in group.column("text")]
     sizes = np.array([len(s) for s in hashed])
@@ -171,9 +171,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Documents are linked if the Jaccard similarity of their sets of distinct shingles of ``width``
     words is at least ``percent`` / 100. component_id is the smallest doc_id reachable over links. A
     text with fewer words has one shingle; a null text or one without words has none
-    and is linked with nothing. Equal sets are compared once. doc_id must not be null; rows that
-    share one are linked.
+    and is linked with nothing. Equal sets are compared once. Rows count by themselves: a doc_id may be null or repeated.
+    component_id is null only where no reachable row has an id.
     """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))  # names a row without storing the texts again
     # Kept tokens are most of the data, so they aren't stored: reading the texts twice costs less than a table of hashes.
     full = _sketches(docs, width, percent)
     sketches = written(full.drop("tokens"), "shingles")
@@ -181,19 +182,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     distinct = full.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("spare").alias("spare"), F.first("tokens").alias("tokens"))
     equal = written(sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")), "distinct-sets")
-    groups = written(equal.join(_candidate_groups(distinct), "set_id").select("doc_id", "n_shingles", "candidates"), "groups")
+        F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")), "distinct-sets")
+    groups = written(equal.join(_candidate_groups(distinct), "set_id").select("row", "n_shingles", "candidates"), "groups")
 
-    blocks = groups.groupBy("candidates").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    texts = _maybe_among(docs.select("doc_id", "text"), groups).join(placed, "doc_id").dropDuplicates(["doc_id", "candidates"])
+    blocks = written(groups.groupBy("candidates").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
+    placed = groups.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    texts = _maybe_among(docs.select("row", "text"), groups).join(placed, "row").dropDuplicates(["row"])
     paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "candidates", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "doc_id", "text")
+        "block", "row", "text")
     links = map_groups(paired, ["candidates", "low", "high"], lambda g: _similar(g, width, percent), "a long, b long")
 
-    components = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    found = equal.join(components, "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
+    components = connected_components(links).withColumnRenamed("node", "row")
+    rooted = written(equal.join(components, "row", "left").select(
+        "set_id", "doc_id", F.coalesce("component", "row").alias("component")), "rooted-sets")
+    names = written(rooted.groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
+    found = written(rooted.join(names, "component").select("set_id", "component_id"), "components")
     return sketches.join(found, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import written
 from .grouped import map_groups
-from .vectors import usable
+from .vectors import is_usable
 
 #: Vectors that the rotation is learnt on, in order of a hash of their ids.
 SAMPLE = 10_000
@@ -50,7 +50,7 @@ class Codes(NamedTuple):
 def learn_rotation(x: np.ndarray, rounds: int = 50, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Mean and axes: principal axes, turned in ``rounds`` so that signs are near to the projections."""
     mean = x.mean(0)
-    _, axes = np.linalg.eigh(np.cov((x - mean).T).reshape(x.shape[1], -1))
+    _, axes = np.linalg.eigh((x - mean).T @ (x - mean) / len(x))
     axes = axes[:, ::-1][:, :CODE_BITS]
     projected = (x - mean) @ axes
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))
@@ -103,15 +103,11 @@ def choose_tables(rows: int, bits: int, flips: np.ndarray, recall: float = RECAL
 class Tables(NamedTuple):
     """How vectors of one length meet: their codes, the masks of the tables' keys, and how many bits may differ."""
 
-    coder: Codes | None
+    coder: Codes
     masks: np.ndarray
     radius: int
 
 
-#: For lengths that few vectors have: all are compared.
-ONE_TABLE = Tables(None, np.zeros(1, np.uint64), CODE_BITS)
-
-
 def learn_tables(x: np.ndarray, rows: int, threshold: float) -> Tables:
     """Tables for ``rows`` unit vectors, of which ``x`` is a sample."""
     coder = Codes(*learn_rotation(x))
@@ -132,7 +128,7 @@ def _links(group: pa.Table, learnt: dict[int, Tables], threshold: float) -> pa.R
     codes = group.column("code").to_numpy().view(np.uint64)
     table, low, high = (group.column(c)[0].as_py() for c in ("table", "low", "high"))
     x = _unit(group.column("embedding"), len(nodes))
-    _, masks, radius = learnt.get(x.shape[1], ONE_TABLE)
+    _, masks, radius = learnt[x.shape[1]]
     differ = codes[:, None] ^ codes[None, :]
     near = np.bitwise_count(differ) <= radius
     for mask in masks[:table]:
@@ -158,37 +154,37 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     n_links counts the other vectors found with a cosine of at least ``threshold``.
     component_id is the smallest vec_id reachable over such links, and kept marks the
-    row that has it. Vectors are compared with those of their length. Null and zero vectors and
+    rows that have it. Vectors are compared with those of their length. Null and zero vectors and
     those with null or non-finite components link with nothing. Equal vectors are compared once and
-    count as often as they occur. vec_id must be unique.
+    count as often as they occur. Rows count by themselves: a vec_id may be null, or repeated. component_id is null only
+    where no reachable row has an id.
     """
-    key = F.struct(F.xxhash64("embedding").alias("h"), F.xxhash64(F.lit(1), "embedding").alias("i")).alias("key")
-    fit = usable(vectors.select("vec_id", "embedding")).where(F.exists("embedding", lambda x: x != 0))
-    keyed = fit.select("vec_id", key, "embedding")
-    distinct = written(keyed.groupBy("key").agg(
-        F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")), "vectors")
+    fit = is_usable() & F.exists("embedding", lambda x: x != 0)
+    key = F.when(fit, F.struct(F.xxhash64("embedding").alias("h"), F.xxhash64(F.lit(1), "embedding").alias("i")))
+    keyed = vectors.select("vec_id", key.alias("key"), "embedding")
+    distinct = written(keyed.where("key IS NOT NULL").groupBy("key").agg(
+        F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")).withColumn(
+        "node", F.monotonically_increasing_id()), "vectors")
     lengths = {r["length"]: r["count"] for r in distinct.groupBy(F.size("embedding").alias("length")).count().collect()}
     if not lengths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     learnt = {}
     for length, rows in lengths.items():
-        if rows > BLOCK:
-            sample = distinct.where(F.size("embedding") == length).orderBy(F.xxhash64("node"), "node").limit(
-                SAMPLE).select("embedding").toArrow()
-            learnt[length] = learn_tables(_unit(sample.column(0), sample.num_rows), rows, threshold)
+        sample = distinct.where(F.size("embedding") == length).orderBy("key").limit(SAMPLE).select("embedding").toArrow()
+        learnt[length] = learn_tables(_unit(sample.column(0), sample.num_rows), rows, threshold)
 
     def coded(batches):
         for batch in batches:
             codes = np.zeros(batch.num_rows, np.uint64)
             of_length = pc.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
-            for length in set(of_length.tolist()) & set(learnt):
+            for length in set(of_length.tolist()):
                 at = np.flatnonzero(of_length == length)
                 codes[at] = learnt[length].coder.codes(_unit(batch.column("embedding").take(pa.array(at)), len(at)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes.view(np.int64))], [*batch.schema.names, "code"])
 
     codes = written(distinct.select("node", "copies", "embedding", F.size("embedding").alias("length")).mapInArrow(
-        coded, "node long, copies long, embedding array<float>, length int, code long"), "codes")
+        coded, f"node long, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()}, length int, code long"), "codes")
     buckets = F.array(F.lit(0).cast("long"))
     for length, tables in learnt.items():
         buckets = F.when(F.col("length") == length, F.array(
@@ -206,11 +202,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         "vector-links")
     components = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    found = distinct.select("key", "node", "copies").join(counts, "node", "left").join(components, "node", "left").select(
-        "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"))
-    compared = keyed.select("vec_id", "key").join(found, "key").drop("key")
-    return vectors.select("vec_id").join(compared, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+    placed = written(distinct.select("key", "node", "copies", "least_id").join(counts, "node", "left").join(
+        components, "node", "left").select("key", "least_id", F.coalesce("component", "node").alias("component"), (
+            F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "components")
+    names = written(placed.groupBy("component").agg(F.min("least_id").alias("component_id")), "components")
+    found = written(placed.join(names, "component").select("key", "n_links", "component_id"), "components")
+    component = F.when(F.col("n_links").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
+    return keyed.select("vec_id", "key").join(found, "key", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"))

@@ -1,16 +1,16 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Every component lies in a cell of a regular grid, and one byte names it. From the
-cells follow bounds of a vector's score. Exact vectors are only read in the order
-of these bounds, best first, until no further one can reach the kth score found.
-Queries and candidates are compared in blocks, and the blocks' results merged.
+Every component lies in a cell of a grid, which is fine where components are frequent, and one byte
+names the cell. From the cells follow bounds of a vector's score. First only the cells are compared, in blocks
+of queries and candidates. A candidate stays if its highest possible score reaches the kth
+highest of the lowest possible ones. Then the exact vectors of those that stay are read,
+and decide.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,77 +18,102 @@ from ..session import written
 from .grouped import map_groups
 from .vectors import usable
 
-CELLS = 64
+#: Cells with equally many components. Those beyond them double in width, so that numbers far out don't widen any other cell.
+CELLS = 200
+#: Vectors that the grid's inner edges are learnt on, in order of a hash.
+SAMPLE = 10_000
 CANDIDATES = 4096
 QUERIES = 1024
-_STEP = 16
+#: Scores must lie below this, so that their bounds are exact.
+LIMIT = 1 << 52
 
 
-def _top(group: pa.Table, k: int, low: int, width: int) -> pa.RecordBatch:
-    """The k best candidates of a block for each query of a block."""
+def _edges(sample: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Ascending edges of the cells: cell i holds the numbers from edge i to before edge i + 1."""
+    inner = np.quantile(sample, np.linspace(0, 1, CELLS + 1)[1:-1], method="nearest") if len(sample) else []
+    doubled = 1 << np.arange(max(-low, high, 1).bit_length())
+    edges = np.r_[np.asarray(inner, np.int64), doubled, -doubled]
+    return np.unique(np.r_[low, edges[(edges > low) & (edges <= high)], high + 1])
+
+
+def _possible(group: pa.Table, k: int, edges: np.ndarray) -> pa.RecordBatch:
+    """Candidates of a block that may be among the ``k`` best for a query of a block, with the bounds of their scores."""
     query = group.column("query").to_numpy(zero_copy_only=False).astype(bool)
-    ids = group.column("vec_id").to_numpy()
-    x = group.column("numbers").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    wanted, asked = x[query], ids[query]
-    order = np.argsort(ids[~query])
-    exact, known = x[~query][order], ids[~query][order]
-    cells = group.column("cells").filter(pa.array(~query)).to_pylist()
-    floor = np.frombuffer(b"".join(cells), np.uint8).reshape(len(known), x.shape[1])[order].astype(np.float64) * width + low
-    # A component lies between its cell's floor and floor + width - 1.
-    most = wanted @ floor.T + (width - 1) * np.maximum(wanted, 0).sum(axis=1, keepdims=True)
-    found: list[tuple[int, int, int]] = []
-    for q, own, bound in zip(wanted, asked, most):
-        best: list[tuple[int, int]] = []
-        by_bound = np.argsort(-bound, kind="stable")
-        for start in range(0, len(by_bound), _STEP):
-            rows = by_bound[start:start + _STEP]
-            if len(best) == k and bound[rows[0]] < -best[-1][0]:
-                break
-            best += [(-int(s), int(i)) for s, i in zip(exact[rows] @ q, known[rows]) if i != own]
-            best = sorted(best)[:k]
-        found += [(int(own), i, -s) for s, i in best]
-    columns = zip(*found) if found else ([], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+    rows = group.column("row").to_numpy()
+    asked, known = rows[query], rows[~query]
+    found = ([], [], [], [])
+    if len(asked) and len(known):
+        wanted = group.column("numbers").filter(pa.array(query)).combine_chunks().flatten().to_numpy().reshape(len(asked), -1)
+        cells = np.frombuffer(b"".join(group.column("cells").filter(pa.array(~query)).to_pylist()), np.uint8).reshape(len(known), -1)
+        least, most = edges[cells].astype(np.float64), (edges[cells.astype(np.int64) + 1] - 1).astype(np.float64)
+        above, below = np.maximum(wanted, 0).astype(np.float64), np.minimum(wanted, 0).astype(np.float64)
+        lower, upper = above @ least.T + below @ most.T, above @ most.T + below @ least.T
+        own = asked[:, None] == known[None, :]
+        lower[own] = upper[own] = -np.inf
+        kth = np.partition(lower, -k, axis=1)[:, -k] if k <= len(known) else np.full(len(asked), -np.inf)
+        q, c = np.nonzero((upper >= kth[:, None]) & ~own)
+        found = asked[q], known[c], lower[q, c].astype(np.int64), upper[q, c].astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["query_row", "row", "lower", "upper"])
 
 
-def top_k(vectors: DataFrame, is_query: Column, numbers: Column, k: int = 5) -> DataFrame:
-    """query_id, rank (from 1), vec_id and score: for each query the ``k`` other rows with the highest scores.
+def possible_matches(compared: DataFrame, k: int) -> DataFrame:
+    """query_row, row, lower and upper: for each query of ``compared`` the rows that the cells alone can't rule out.
 
-    ``vectors`` has vec_id (unique) and embedding, ``is_query`` marks the queries, and
-    ``numbers`` gives the vectors to compare, arrays of longs. The score is their inner product;
-    ties go to the smaller vec_id. There are fewer than ``k`` rows where there are fewer
-    others. Vectors are compared with those of their length. Null vectors and those with null or non-finite
-    components take no part. Of equal vectors only the k + 1 with the smallest ids can be in a result.
+    ``compared`` has row (unique), vec_id, query and numbers, and is read several times.
     """
-    compared = written(usable(vectors).select("vec_id", is_query.alias("query"), numbers.alias("numbers")), "numbers")
-    low, high = compared.agg(F.min(F.array_min("numbers")), F.max(F.array_max("numbers"))).first()
+    low, high, longest = compared.agg(
+        F.min(F.array_min("numbers")), F.max(F.array_max("numbers")), F.max(F.size("numbers"))).first()
     if low is None:
-        return compared.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = max(1, -(-(high - low + 1) // CELLS))
-    equal = Window.partitionBy(F.xxhash64("numbers"), F.xxhash64(F.lit(1), "numbers")).orderBy("vec_id")
-    candidates = written(compared.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).drop("place"),
-                         "candidates")
-    queries = compared.where("query")
+        return compared.sparkSession.createDataFrame([], "query_row long, row long, lower long, upper long")
+    if max(-low, high) ** 2 * longest >= LIMIT:
+        raise ValueError(f"numbers from {low} to {high} are too large for exact scores of {longest} components")
+    sample = compared.orderBy(F.xxhash64("numbers")).limit(SAMPLE).select("numbers").toArrow().column(0).combine_chunks()
+    edges = _edges(sample.flatten().to_numpy(), low, high)
+    # Of equal vectors only the first k + 1 can be in a result, one of them being the query itself.
+    equal = Window.partitionBy(F.xxhash64("numbers"), F.xxhash64(F.lit(1), "numbers")).orderBy(F.col("vec_id").asc_nulls_last(), "row")
+    candidates = compared.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
 
     def approximated(batches):
         for batch in batches:
-            flat = batch.column("numbers").flatten().to_numpy()
-            cells = ((flat - low) // width).astype(np.uint8).tobytes()
-            ends = np.cumsum(pc.list_value_length(batch.column("numbers")).to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([cells[a:b] for a, b in zip([0, *ends[:-1]], ends)], pa.binary())],
-                [*batch.schema.names, "cells"])
-
-    blocks, query_blocks = -(-candidates.count() // CANDIDATES), max(1, -(-queries.count() // QUERIES))
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+            column = batch.column("numbers")
+            cells = (np.searchsorted(edges, column.flatten().to_numpy(), side="right") - 1).astype(np.uint8).tobytes()
+            ends = column.offsets.to_numpy() - column.offsets[0].as_py()
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.diff(ends), pa.int32()), pa.array(
+                [cells[a:b] for a, b in zip(ends, ends[1:])], pa.binary())], ["row", "length", "cells"])
+
+    approximate = written(candidates.select("row", "numbers").mapInArrow(approximated, "row long, length int, cells binary"), "cells")
+    queries = compared.where("query")
+    blocks, query_blocks = max(1, -(-approximate.count() // CANDIDATES)), max(1, -(-queries.count() // QUERIES))
+    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    approximate = candidates.mapInArrow(approximated, "vec_id long, query boolean, numbers array<long>, cells binary")
-    parts = approximate.select(F.lit(False).alias("query"), "vec_id", "numbers", "cells", block(blocks).alias("part"),
-                               every(query_blocks).alias("query_part"))
-    asked = queries.select(F.lit(True).alias("query"), "vec_id", "numbers", F.lit(None).cast("binary").alias("cells"),
-                           block(query_blocks).alias("query_part"), every(blocks).alias("part"))
-    best = map_groups(parts.unionByName(asked).withColumn("length", F.size("numbers")), ["length", "part", "query_part"], lambda g: _top(g, k, low, width),
-                      "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    parts = approximate.select(F.lit(False).alias("query"), "row", "length", "cells", F.lit(None).cast("array<long>").alias("numbers"),
+                               block(blocks).alias("part"), every(query_blocks).alias("query_part"))
+    asked = queries.select(F.lit(True).alias("query"), "row", F.size("numbers").alias("length"), F.lit(None).cast("binary").alias("cells"),
+                           "numbers", block(query_blocks).alias("query_part"), every(blocks).alias("part"))
+    found = map_groups(parts.unionByName(asked), ["length", "part", "query_part"], lambda g: _possible(g, k, edges),
+                       "query_row long, row long, lower long, upper long")
+    of_query = Window.partitionBy("query_row").orderBy(F.desc("lower")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kth = F.nth_value("lower", k).over(of_query)
+    return found.withColumn("kth", kth).where(F.col("kth").isNull() | (F.col("upper") >= F.col("kth"))).drop("kth")
+
+
+def top_k(vectors: DataFrame, is_query: Column, numbers: Column, k: int = 5) -> DataFrame:
+    """query_id, rank (from 1), vec_id and score: for each query the ``k`` other rows with the highest scores.
+
+    ``vectors`` has vec_id and embedding, ``is_query`` marks the queries, and
+    ``numbers`` gives the vectors to compare, arrays of longs. The score is their inner product;
+    ties go to the smaller vec_id, nulls last. There are fewer than ``k`` rows where there are fewer
+    others. Vectors are compared with those of their length. Null vectors and those with null or non-finite
+    components take no part. Rows count by themselves: a vec_id may be null or repeated. Numbers so large that a
+    score could reach 2^52 raise ``ValueError``.
+    """
+    compared = written(usable(vectors).select("vec_id", F.coalesce(is_query, F.lit(False)).alias("query"), numbers.alias("numbers"),
+                                              F.monotonically_increasing_id().alias("row")), "numbers")
+    left = possible_matches(compared, k).select("query_row", "row")
+    exact = left.join(compared.select("row", "vec_id", "numbers"), "row").join(compared.where("query").select(
+        F.col("row").alias("query_row"), F.col("vec_id").alias("query_id"), F.col("numbers").alias("wanted")), "query_row")
+    score = F.aggregate(F.zip_with("numbers", "wanted", lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+    scored = exact.select("query_row", "query_id", "row", "vec_id", score.alias("score"))
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last(), "row")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -45,16 +45,16 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     path = scratch_path(spark, "archives")
     warc.write_archives(warc.with_originals(pages, pages["html"]), path)
-    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
     found = written(warc.payloads(warc.reassemble(warc.read_records(spark, path))).select(
-        number("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"),
-        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")), "archived-pages")
-    first = found.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(
-        first, "refers_to", "left")
-    return found.where("record_type = 'response'").unionByName(revisits.select(found.columns))
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"), "refers_to",
+        F.substring_index("digest", ":", -1).alias("named_digest")), "archived-pages")
+    responses = found.where("record_type = 'response'").drop("named_digest")
+    # A revisit has no payload: its size comes from the response with the digest that the revisit names.
+    sizes = responses.groupBy("payload_digest").agg(F.first("payload_bytes").alias("payload_bytes"))
+    revisits = found.where("record_type = 'revisit'").select(
+        "page_id", F.col("named_digest").alias("payload_digest"), "record_type", "refers_to").join(sizes, "payload_digest", "left")
+    return responses.unionByName(revisits)
 
 
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:

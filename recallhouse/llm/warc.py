@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,7 +33,8 @@ _BATCH_BYTES = 8_000_000
 def with_originals(pages: DataFrame, payload: Column) -> DataFrame:
     """``pages`` with payload, digest and refers_to: the smallest page_id with the same payload, null for that page.
 
-    Payloads below LEAST_REVISIT_BYTES refer to none. Only digests that occur more
+    Payloads below LEAST_REVISIT_BYTES refer to none. Rows that share the smallest page_id, or
+    of which none has one, all refer to none. Only digests that occur more
     than once are joined back; a digest that very many pages share is one row there.
     """
     hashed = pages.withColumn("payload", F.coalesce(payload.cast("binary"), F.lit(b""))).withColumn(
@@ -40,7 +42,7 @@ def with_originals(pages: DataFrame, payload: Column) -> DataFrame:
     shared = hashed.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy(F.col("digest").alias("_digest")).agg(
         F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
     return hashed.join(shared, hashed["digest"] == shared["_digest"], "left").withColumn(
-        "refers_to", F.when(F.col("_first") != F.col("page_id"), F.col("_first"))).drop("_digest", "_first")
+        "refers_to", F.when(~F.col("_first").eqNullSafe(F.col("page_id")), F.col("_first"))).drop("_digest", "_first")
 
 
 def _chunked(payload: bytes) -> bytes:
@@ -53,23 +55,28 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
-    """The records of a page, without the two line ends that follow each."""
-    name = f"<urn:page:{page_id}>"
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
+    """The records of a page, without the two line ends that follow each.
+
+    Records have names of their own, as pages may share an id or have none. The page's id is a field, and a revisit names the page
+    that has its payload.
+    """
+    record = uuid.uuid4()
+    name = f"<urn:uuid:{record}>"
     first = {
         "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": name, "WARC-Date": date,
-        "WARC-Target-URI": "".join(url.split()) if url else None, "WARC-Payload-Digest": f"sha256:{digest}",
+        "WARC-Target-URI": "".join(url.split()) if url else None, "WARC-Payload-Digest": f"sha256:{digest}", "Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to is not None:
-        yield _record(first | {"WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{refers_to}>"}, _HTTP)
+        yield _record(first | {"WARC-Profile": _SAME_PAYLOAD, "Refers-To-Page-ID": refers_to}, _HTTP)
         return
     block = _HTTP + _chunked(payload)
     parts = [block[i:i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
     yield _record(first | ({"WARC-Segment-Number": 1} if len(parts) > 1 else {}), parts[0])
     for number, part in enumerate(parts[1:], 2):
         yield _record({
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{page_id}:{number}>", "WARC-Date": date,
+            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(record, str(number))}>", "WARC-Date": date,
             "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
             "WARC-Segment-Total-Length": len(block) if number == len(parts) else None,
         }, part)
@@ -96,11 +103,11 @@ def _parsed(archive: io.BufferedIOBase) -> Iterator[dict]:
         while (line := archive.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.strip().lower()] = value.strip()
-        total, number = fields.get("warc-segment-total-length"), fields.get("warc-segment-number")
+        whole = lambda name: int(fields[name]) if fields.get(name) else None
         yield {
             "record_id": fields.get("warc-record-id"), "type": fields.get("warc-type"),
-            "origin": fields.get("warc-segment-origin-id"), "number": int(number) if number else None,
-            "total": int(total) if total else None, "refers_to": fields.get("warc-refers-to"),
+            "origin": fields.get("warc-segment-origin-id"), "number": whole("warc-segment-number"),
+            "total": whole("warc-segment-total-length"), "page_id": whole("page-id"), "refers_to": whole("refers-to-page-id"),
             "digest": fields.get("warc-payload-digest"), "block": archive.read(int(fields.get("content-length", 0))),
         }
 
@@ -108,7 +115,7 @@ def _parsed(archive: io.BufferedIOBase) -> Iterator[dict]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the gzipped archives in ``path``, segments apart."""
     schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("origin", pa.string()), ("number", pa.int32()),
-                        ("total", pa.int64()), ("refers_to", pa.string()), ("digest", pa.string()), ("block", pa.binary())])
+                        ("total", pa.int64()), ("page_id", pa.int64()), ("refers_to", pa.int64()), ("digest", pa.string()), ("block", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,11 +131,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
-        run, "record_id string, type string, origin string, number int, total long, refers_to string, digest string, block binary")
+        run, "record_id string, type string, origin string, number int, total long, page_id long, refers_to long, digest string, block binary")
 
 
 def reassemble(records: DataFrame) -> DataFrame:
-    """One row per origin: record_id, type, refers_to, digest, blocks (in order) and complete.
+    """One row per origin: record_id, type, page_id, refers_to, digest, blocks (in order) and complete.
 
     Records without a segment number pass as they are. Segments are grouped by
     their origin's identifier and ordered by number. They are complete if the numbers run
@@ -137,16 +144,15 @@ def reassemble(records: DataFrame) -> DataFrame:
     their first segment are incomplete, too, with null type.
     """
     single = records.where("number IS NULL").select(
-        "record_id", "type", "refers_to", "digest", F.array("block").alias("blocks"), F.lit(True).alias("complete"))
+        "record_id", "type", "page_id", "refers_to", "digest", F.array("block").alias("blocks"), F.lit(True).alias("complete"))
     first = F.col("number") == 1
     grouped = records.where("number IS NOT NULL").groupBy(F.coalesce("origin", "record_id").alias("record_id")).agg(
-        F.max(F.when(first, F.col("type"))).alias("type"), F.max(F.when(first, F.col("refers_to"))).alias("refers_to"),
-        F.max(F.when(first, F.col("digest"))).alias("digest"), F.max("total").alias("total"),
+        *[F.max(F.when(first, F.col(c))).alias(c) for c in ("type", "page_id", "refers_to", "digest")], F.max("total").alias("total"),
         F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"))
     length = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p["block"]))
     in_order = F.transform("parts", lambda p: p["number"]) == F.sequence(F.lit(1), F.size("parts"))
     return single.unionByName(grouped.select(
-        "record_id", "type", "refers_to", "digest", F.col("parts.block").alias("blocks"),
+        "record_id", "type", "page_id", "refers_to", "digest", F.col("parts.block").alias("blocks"),
         F.coalesce(in_order & (length == F.col("total")), F.lit(False)).alias("complete")))
 
 
@@ -172,7 +178,7 @@ def http_payload(message: bytes) -> bytes | None:
 
 
 def payloads(whole: DataFrame) -> DataFrame:
-    """record_id, type, refers_to, digest and payload of reassembled records.
+    """record_id, type, page_id, refers_to, digest and payload of reassembled records.
 
     The payload is null for revisits, incomplete records and broken framing.
     """
@@ -182,8 +188,8 @@ def payloads(whole: DataFrame) -> DataFrame:
                 batch = big.slice(start, 1000)
                 bodies = [http_payload(b"".join(r["blocks"])) if r["complete"] and r["type"] == "response" else None
                           for r in batch.select(["type", "blocks", "complete"]).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(bodies, pa.binary())],
-                                                 [*batch.schema.names[:4], "payload"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(bodies, pa.binary())],
+                                                 [*batch.schema.names[:5], "payload"])
 
-    return whole.select("record_id", "type", "refers_to", "digest", "blocks", "complete").mapInArrow(
-        run, "record_id string, type string, refers_to string, digest string, payload binary")
+    return whole.select("record_id", "type", "page_id", "refers_to", "digest", "blocks", "complete").mapInArrow(
+        run, "record_id string, type string, page_id long, refers_to long, digest string, payload binary")

@@ -162,15 +162,15 @@ def test_archives_round_trip(spark):
     path = tempfile.mkdtemp(prefix="archives-") + "/a"
     warc.write_archives(warc.with_originals(pages, pages["html"]), path)
     records = warc.read_records(spark, path)
-    got = {r["record_id"]: r for r in warc.payloads(warc.reassemble(records.unionByName(records.where("number = 2")))).collect()}
+    got = {r["page_id"]: r for r in warc.payloads(warc.reassemble(records.unionByName(records.where("number = 2")))).collect()}
     assert len(got) == len(html)
     for i, h in enumerate(html):
-        r, want = got[f"<urn:page:{i}>"], (h or "").encode()
+        r, want = got[i], (h or "").encode()
         assert r["digest"] == "sha256:" + hashlib.sha256(want).hexdigest()
-        assert (r["type"], r["refers_to"]) == (("revisit", "<urn:page:6>") if i == 7 else ("response", None))
+        assert (r["type"], r["refers_to"]) == (("revisit", 6) if i == 7 else ("response", None))
         assert r["payload"] == (None if i == 7 else want)
     cut = warc.reassemble(records.where("number IS NULL OR number != 2")).where("NOT complete")
-    assert {r["record_id"] for r in cut.collect()} == {"<urn:page:0>", "<urn:page:5>"}
+    assert {r["page_id"] for r in cut.collect()} == {0, 5}
 
 
 def test_rollups_count_each_batch_once(spark):
