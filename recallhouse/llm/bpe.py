@@ -24,7 +24,10 @@ from pyspark.sql import types as T
 #: How byte-level BPE splits a text into pieces before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Length from which a fragment ends at the next certain cut.
-FRAGMENT_CHARS = 4096
+FRAGMENT_CHARS = 256
+#: Runs of white space of this length and more are one piece, found without the splitting pattern, which fails on very long ones.
+RUN_CHARS = 1000
+_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % RUN_CHARS)
 #: Characters of text in one batch of results.
 BATCH_CHARS = 4_000_000
 
@@ -51,9 +54,13 @@ class FragmentCodec:
                   for pair in (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])]
         if merged != sorted(merged) or any(" " in content for content in added):
             raise ValueError("ids must follow the order of merges, and added tokens must be free of spaces")
+        splitter = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or not splitter.get(
+                "use_regex", True):
+            raise ValueError("texts must be split as byte-level BPE does, without a normaliser or an added space")
         self._encoding = Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
-        self._bytes = {i: token for token, i in ranks.items()} | {i: content.encode() for content, i in added.items()}
-        self._added = list(added)
+        self._one_piece = Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self._added = tuple(added)
         self._cut = re.compile(self._certain_cut(ranks))
 
     @staticmethod
@@ -86,9 +93,18 @@ class FragmentCodec:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
 
     def _fragment_ids(self, fragment: str) -> np.ndarray:
+        ids, at = [], 0
+        for run in _RUN.finditer(fragment):
+            # The last character begins the next piece, unless the text or an added token ends the run.
+            end = run.end() - (run.end() < len(fragment) and not fragment.startswith(self._added, run.end()))
+            ids += self._ordinary_ids(fragment[at:run.start()]), self._one_piece.encode_ordinary(fragment[run.start():end])
+            at = end
+        return np.concatenate([*ids, self._ordinary_ids(fragment[at:])]).astype(np.int32)
+
+    def _ordinary_ids(self, fragment: str) -> list[int]:
         if any(content in fragment for content in self._added):
-            return np.array(self._encoding.encode(fragment, allowed_special="all"), np.int32)
-        return np.array(self._encoding.encode_ordinary(fragment), np.int32)
+            return self._encoding.encode(fragment, allowed_special="all")
+        return self._encoding.encode_ordinary(fragment)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, special tokens included; bytes that aren't UTF-8 become U+FFFD."""

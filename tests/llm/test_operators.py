@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import tempfile
@@ -30,6 +31,9 @@ def test_bpe_equals_the_tokenizer(spark):
     rng = random.Random(1)
     parts = [" ", "  ", "\n", "　", "it's", "9", "中", "<|endoftext|>", "́", "Long" * 40, "\x00"]
     texts = ODD + ["".join(rng.choices(parts, k=rng.randint(1, 900))) for _ in range(40)]
+    runs = [c * n for n in (bpe.RUN_CHARS - 1, 70_001) for c in (" ", "\n", "\t ", "\u3000", "\x1c")]
+    texts += [a + run + b for run in runs for a, b in (("", ""), ("a", "b"), ("<|endoftext|>", "<|endoftext|>"), ("- ", "."))]
+    texts += [" " * 2_000_000 + "a", "\n" * 2_000_000, "\t" * 1_000_000 + " x"]
     docs = _docs(spark, texts).withColumn("token_ids", F.lit("clash"))
     rows = bpe.decode(bpe.encode(docs, definition), definition).collect()
     for r in rows:
@@ -40,6 +44,12 @@ def test_bpe_equals_the_tokenizer(spark):
     assert bpe.encode(docs.limit(0), definition).count() == 0
 
 
+def test_bpe_refuses_other_splitters():
+    definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with pytest.raises(ValueError, match="split"):
+        bpe.FragmentCodec(json.dumps(json.loads(definition) | {"normalizer": {"type": "NFC"}}))
+
+
 def _plain_components(texts, width, percent):
     def shingles(t):
         lower = (t or "").encode().translate(bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))).split()
@@ -173,19 +183,38 @@ def test_archives_round_trip(spark):
     assert {r["page_id"] for r in cut.collect()} == {0, 5}
 
 
+_COUNTS = "source string, lang string, tokenizer string, tokens long"
+
+
 def test_rollups_count_each_batch_once(spark):
-    schema = "source string, lang string, tokenizer string, tokens long"
-    before = spark.createDataFrame([("a", "en", "t1", 5), ("a", "en", "t1", 7), (None, None, "t1", None)], schema)
-    after = spark.createDataFrame([("a", "en", "t1", 6), ("b", "en", "t2", 1)], schema)
+    before = spark.createDataFrame([("a", "en", "t1", 5), ("a", "en", "t1", 7), (None, None, "t1", None)], _COUNTS)
+    after = spark.createDataFrame([("a", "en", "t1", 6), ("b", "en", "t2", 1)], _COUNTS)
     path = tempfile.mkdtemp(prefix="rollup-") + "/r"
-    for batch, signed in (("1", rollups.changes(None, before)), ("2", rollups.changes(before, after)),
-                          ("1", rollups.changes(None, before))):
-        rollups.commit(signed, path, batch)
-    assert sorted(map(tuple, rollups.totals(spark, path).collect())) == [("a", "en", "t1", 1, 6), ("b", "en", "t2", 1, 1)]
+    assert rollups.totals(spark, path).count() == 0
+    assert rollups.commit(rollups.changes(None, before), path, "1") and rollups.commit(rollups.changes(before, after), path, "2")
+    for other in (before, after, after.limit(0)):  # a committed batch stays as it was
+        assert not rollups.commit(rollups.changes(None, other), path, "1")
+        assert sorted(map(tuple, rollups.totals(spark, path).collect())) == [("a", "en", "t1", 1, 6), ("b", "en", "t2", 1, 1)]
     rollups.commit(rollups.changes(after, None), path, "3")
     assert rollups.totals(spark, path).count() == 0
 
 
+def test_rollups_equal_a_plain_count(spark):
+    rng = random.Random(12)
+    path, now, want = tempfile.mkdtemp(prefix="rollup-") + "/r", [], {}
+    for batch in range(6):
+        gone = rng.sample(now, len(now) // 3)
+        new = [(rng.choice(["a", "b", None]), rng.choice(["en", None]), "t", rng.choice([0, 3, None, 9])) for _ in range(rng.choice([0, 20]))]
+        rollups.commit(rollups.changes(*(spark.createDataFrame(rows, _COUNTS) for rows in (gone, new))), path, f"b/{batch} é")
+        for r in gone:
+            now.remove(r)
+        now += new
+        if batch % 2:
+            rollups.compact(spark, path)
+        want = {k: (len(n), sum(x or 0 for x in n)) for k in {r[:3] for r in now} if (n := [r[3] for r in now if r[:3] == k])}
+        assert {tuple(r[:3]): tuple(r[3:]) for r in rollups.totals(spark, path).collect()} == want
+
+
 def test_surrogates_keep_type_and_identity(spark):
     text = ("Mrs. Anna Keller, Mrs. Keller: a.b9@mail.example.com, +1 (017) 555-7713, 10.0.0.1, 4929 3483 8514 6306, "
             '4929348385146306, token = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8" on 2024-01-02')
