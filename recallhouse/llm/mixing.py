@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.ranking import with_positions
 from ..session import written
 
 CYCLE = (1, 2, 3)
@@ -30,27 +31,27 @@ def source_rates(sized: DataFrame, weights: Sequence[int] = CYCLE, max_repeats:
     to the total size. A target stops at ``max_repeats`` times its source's size,
     and the excess goes to the others by weight, until none is above.
 
-    With the sources in order of cap per unit of weight, those at their cap come
-    first. The water level after the first k are capped is (total - their caps) /
-    (weights left); it peaks exactly where capping ends, so the level is the maximum
-    over k. These windows run over one row per source.
+    Sources get their turn by distributed ranking, and each resharing is one sum over all of them, so there may be very many.
 
     Returns source, source_size, target, rate. A source of size 0 has target and
     rate 0; an empty input gives no rows.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))
-    capped = totals.withColumn("weight", weight.cast("long")).withColumn("cap", F.col("source_size") * max_repeats)
-
-    everything = Window.partitionBy()
-    by_level = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
-    before = by_level.rowsBetween(Window.unboundedPreceding, -1)
-    left = F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0))
-    weights_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    levels = capped.withColumn("level", left / weights_left)
-    target = F.least(F.col("cap").cast("double"), F.max("level").over(everything) * F.col("weight"))
-    return levels.withColumn("target", target).select(
+    turn = with_positions(totals, [F.col("source").asc_nulls_last()], "turn")
+    weight = F.element_at(F.array(*map(F.lit, weights)), ((F.col("turn") - 1) % len(weights) + 1).cast("int"))
+    sources = written(turn.select("source", "source_size", weight.cast("long").alias("weight"),
+                                  (F.col("source_size") * max_repeats).alias("cap")), "sources")
+    level, full = 0.0, -1
+    while True:
+        capped = F.col("cap") <= F.col("weight") * level
+        size, caps, left, now = sources.agg(
+            F.sum(F.col("source_size").cast("decimal(38,0)")), F.sum(F.when(capped, F.col("cap")).otherwise(0).cast("decimal(38,0)")),
+            F.sum(F.when(capped, 0).otherwise(F.col("weight"))), F.count_if(capped)).first()
+        if not size or now == full:
+            break
+        level, full = float((size - caps) / left), now
+    target = F.least(F.col("cap").cast("double"), F.col("weight") * level)
+    return sources.withColumn("target", target).select(
         "source", "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias("rate"))
 

@@ -15,10 +15,19 @@ from .queries import SURROGATE_KEY, default_tokenizer
 from .text import word_count
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the quality classifier, learnt from all labels, accepts."""
     ranking = quality.train(docs, read_table(spark, folder, "labels"))
-    return quality.score(docs, ranking, to="_score").where(f"_score >= {quality.THRESHOLD}").drop("_score")
+    score = _unused(docs, "score")
+    return quality.score(docs, ranking, to=score).where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,17 +35,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Rows count by themselves: a doc_id may be null, which comes last, or repeated.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")  # written, so that the numbers stay
-    groups = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = _unused(docs, "row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "rows")  # written, so that the numbers stay
+    groups = jaccard.similar_documents(rows.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return rows.join(written(kept, "kept-rows"), row, "left_semi").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return surrogates.with_surrogates(docs, SURROGATE_KEY, count="_replaced").drop("_replaced")
+    count = _unused(docs, "replaced")
+    return surrogates.with_surrogates(docs, SURROGATE_KEY, count=count).drop(count)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

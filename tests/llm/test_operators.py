@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import json
 import os
 import random
+import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -230,6 +233,51 @@ def test_surrogates_keep_type_and_identity(spark):
     assert all(sorted(permute(i, n, "t") for i in range(n)) == list(range(n)) for n in (1, 2, 9, 100))
 
 
+def test_surrogates_of_numbers_stay_valid():
+    # All numbers here are made up for the test or are published examples.
+    text = "DE89 3704 0044 0532 0130 00 AND GB82WEST12345698765432, 123-45-6789, 2001:db8::8a2e:370:7334, 4929 3483 8514 6306"
+    for key in (b"1", b"2", b"3"):
+        new, found = surrogates.replace_text(text, key)
+        german, british, social, address, card = re.split(", | AND ", new)
+        assert found == 5 and not set(re.split(", | AND ", text)) & {german, british, social, address, card}
+        for account in (german, british):
+            plain = account.replace(" ", "")
+            assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        digits = [int(c) for c in reversed(card.replace(" ", ""))]
+        assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        assert re.fullmatch(r"\d{3}-\d\d-\d{4}", social) and ipaddress.IPv6Address(address)
+    for other in ("4929 3483 8514 6307", "::1", "12:30:45", "a::b", "666-12-3456", "GB83WEST12345698765432", "Yesterday The Man came"):
+        assert surrogates.replace_text(other, b"1") == (other, 0)
+
+
+def test_no_value_is_its_own_surrogate():
+    for name in ("Ho", "Al", "Oo", "Anna", "Charlotte", "Schmidt", "Иванов"):
+        new = [surrogates.replace_text(f"Mr. {name} left", bytes([i]))[0] for i in range(60)]
+        assert f"Mr. {name} left" not in new and len(set(new)) > 3
+    permute = surrogates.Permutation(b"key")
+    assert all(permute(i, n, "t") != i for n in (2, 3, 70) for i in range(n))
+
+
+def test_surrogates_of_different_names_differ():
+    parts = [a + b + c for a in ("b", "br", "x", "schw", "") for b in ("a", "ie", "y") for c in ("n", "ng", "xq", "tt", "")]
+    names = sorted({p.capitalize() + end for p in parts for end in ("", "a", "er") if len(p + end) > 1})
+    permute = surrogates.Permutation(b"key")
+    assert len({surrogates._name(n, permute) for n in names}) == len(names)
+    assert all(surrogates._name(n, permute)[-1] == "a" for n in names if len(n) > 3 and n[-2:] in ("na", "ga", "ta"))
+
+
+def test_names_without_a_title_and_names_that_are_words():
+    new, found = surrogates.replace_text("Yesterday Anna Weber came. Mr. May left in May. Weber stayed.", b"key")
+    assert found == 3 and "Weber" not in new and "Anna" not in new and new.startswith("Yesterday ") and " left in May. " in new
+
+
+def test_time_grows_with_the_findings():
+    text = " ".join(f"a{i}@b.example.com" for i in range(20_000))
+    start = time.perf_counter()
+    assert surrogates.replace_text(text, b"key")[1] == 20_000
+    assert time.perf_counter() - start < 60
+
+
 def test_surrogates_for_whole_names_and_further_mentions():
     # All people and sentences here are made up for the test.
     text = ("Dr. Anna Maria Keller met Herr Dr. Jan van Velden-Ohm and Mr. O'Brannick. Keller said: Anna Keller's car, KELLER, "
@@ -241,7 +289,7 @@ def test_surrogates_for_whole_names_and_further_mentions():
         assert same in new
     given, _, surname = new.split(" ")[1:4]
     assert f"{surname} said: {given} {surname}'s car, {surname.upper()}, {surname}s Auto" in new and f"Mrs. {given} came" in new
-    assert found == 6 + 6
+    assert found == 7 + 4  # people in full, and single names
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
@@ -260,6 +308,24 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix(docs.limit(0), word_count(docs["text"])).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [{"a": 10, "b": 1000, "c": 1, None: 50}, {"z": 5, "Z": 0, "é": 7000, "b": 1, "c": 90, "d": 3000}, {None: 4}, {"a": 0}])
+def test_targets_equal_a_plain_loop(spark, sizes):
+    sources = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
+    weight = {s: i % 3 + 1 for i, s in enumerate(sources)}
+    total, want, free = sum(sizes.values()), {}, set(sources)
+    while free:
+        share = (total - sum(want.values())) / sum(weight[s] for s in free)
+        above = {s for s in free if share * weight[s] >= 3 * sizes[s]}
+        if not above:
+            want |= {s: share * weight[s] for s in free}
+            break
+        want |= {s: 3 * sizes[s] for s in above}
+        free -= above
+    rows = [(s, n // 2) for s, n in sizes.items()] + [(s, n - n // 2) for s, n in sizes.items()]
+    got = {r["source"]: r["target"] for r in mixing.source_rates(spark.createDataFrame(rows, "source string, size long")).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_quality_ranking(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choices(["the", "river", "runs", "slowly,", "past", "old", "mills."], k=60)) for _ in range(60)]
