@@ -4,7 +4,8 @@ Rows have a 62-bit sort key: 31 bits hashed from the text, then 31 from the
 document id. Instead of sampling, splitters are found by counting: each round
 sums the exact bytes between candidate key boundaries over all partitions, keeps the
 boundary nearest to each splitter's target, and probes again inside those gaps
-that miss the tolerance. Then the rows are exchanged once, by range.
+that miss the tolerance. Then the rows are exchanged once, by the counted splitters: those of the
+shards and, as a shard may be more than a task can sort, rough ones in between.
 
 Equal texts share the first 31 bits, so they stay in one shard unless that
 would miss the tolerance; only then a splitter falls between copies.
@@ -83,9 +84,12 @@ def assign_shards(rows: DataFrame, shards: int = 8, tolerance: float = 0.002) ->
     """
     rows = written(rows, "sharding")
     splitters = find_splitters(rows, shards, tolerance)
-    shard = sum(((F.col("key") >= F.lit(s)).cast("int") for s in splitters), F.lit(0))
+    tasks = max(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = sorted({*splitters, *find_splitters(rows, tasks, 0.5)})
+    among = lambda starts: sum(((F.col("key") >= F.lit(s)).cast("int") for s in starts), F.lit(0))
     checkpoint_root(rows.sparkSession)
-    ordered = rows.withColumn("shard", shard).orderBy("key", *[c for c in ("doc_id",) if c in rows.columns]).checkpoint()
+    ordered = rows.withColumn("shard", among(splitters)).repartitionById(len(ranges) + 1, among(ranges)).sortWithinPartitions(
+        "key", *[c for c in ("doc_id",) if c in rows.columns]).checkpoint()
     placed = ordered.withColumn("_row", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright("_row", _ROW_BITS), "_index": F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))})
     # One row for each partition and shard in it: a running count tells how many rows of the shard came before.
