@@ -12,8 +12,9 @@ tokens make a group.
 
 Then the groups' texts meet in tasks. There, a pair must share a prefix token under
 each of several further orders, and only pairs that pass all filters are verified, unless
-they are connected already. Large groups are split into blocks, and all pairs of
-blocks compared, so a task's memory is bounded.
+they are connected already. Large groups are split into blocks, so a task's memory is bounded. A few documents of
+the group, its pilots, go to every block and connect near copies across blocks. What is not
+connected to most of the group by then is compared with all other blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -33,6 +34,8 @@ from .shingles import mix, shingles
 #: What a block of a group holds at most, on average: documents and shingles.
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 1_500_000
+#: Documents of a large group that go to each of its blocks.
+PILOTS = 8
 #: Orders under which a pair must share a prefix token: shingles by hash after scrambling with each of these.
 ORDERS = (0, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
@@ -165,6 +168,47 @@ def _similar(group: pa.Table, width: int, percent: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _blocks() -> Column:
+    """Into how many blocks the documents of a group are split."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("row"), blocks).cast("int")
+
+
+def _texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """``placed`` with the texts of its rows, one for each."""
+    return _maybe_among(docs.select("row", "text"), placed).join(placed, "row").dropDuplicates(["row"])
+
+
+def _compared(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within each combination of candidates, low and high; where low and high differ, only between blocks."""
+    return map_groups(texts.select("candidates", "low", "high", "block", "row", "text"), ["candidates", "low", "high"],
+                      lambda g: _similar(g, width, percent), "a long, b long")
+
+
+def _links_between_blocks(docs: DataFrame, placed: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the documents outside a group's largest component and all others of the group.
+
+    Within the largest component nothing is left to connect. So near copies, however many, aren't sent to each other's blocks.
+    """
+    components = connected_components(links).withColumnRenamed("node", "row")
+    labelled = written(placed.join(components, "row", "left").withColumn("component", F.coalesce("component", "row")), "labelled")
+    largest = labelled.groupBy("candidates", "component").count().groupBy("candidates").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outside = written(labelled.join(largest, "candidates").where("component != largest"), "outside")
+    parts = written(outside.groupBy("candidates").agg(_blocks().alias("parts")), "blocks")
+    texts = _texts(docs, placed.join(parts, "candidates")).join(outside.select("row", F.lit(True).alias("outside")), "row", "left")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    # A part of those outside meets a block of all; block now tells the two sides apart, and high is never equal to low.
+    sides = F.array(F.struct(F.lit(1).alias("side"), every("parts").alias("lows"), F.array("block").alias("others")), F.struct(
+        F.lit(0).alias("side"), F.array(_block("parts")).alias("lows"), F.when(F.col("outside"), every("blocks")).alias("others")))
+    met = texts.select("candidates", "row", "text", F.inline(sides)).where("others IS NOT NULL").select(
+        "candidates", "row", "text", F.col("side").alias("block"), F.explode("lows").alias("low"), "others")
+    return _compared(met.withColumn("other", F.explode("others")).withColumn("high", -1 - F.col("other")), width, percent)
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
@@ -185,19 +229,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")), "distinct-sets")
     groups = written(equal.join(_candidate_groups(distinct), "set_id").select("row", "n_shingles", "candidates"), "groups")
 
-    blocks = written(groups.groupBy("candidates").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
-    placed = groups.join(blocks, "candidates").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
-    texts = _maybe_among(docs.select("row", "text"), groups).join(placed, "row").dropDuplicates(["row"])
-    paired = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "candidates", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "row", "text")
-    links = map_groups(paired, ["candidates", "low", "high"], lambda g: _similar(g, width, percent), "a long, b long")
+    blocks = written(groups.groupBy("candidates").agg(_blocks().alias("blocks")), "blocks")
+    by_row = Window.partitionBy("candidates").orderBy("row")
+    pilots = groups.join(blocks.where("blocks > 1"), "candidates", "left_semi").withColumn("place", F.row_number().over(by_row)).where(
+        F.col("place") <= PILOTS).select("row", F.lit(True).alias("pilot"))
+    placed = written(groups.join(blocks, "candidates").join(pilots, "row", "left").withColumn("block", _block("blocks")), "placed")
+    own = F.when(F.col("pilot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    inside = _texts(docs, placed).withColumn("low", F.explode(own)).withColumn("high", F.col("low"))
+    links = written(_compared(inside, width, percent), "document-links")
+    if blocks.where("blocks > 1").take(1):
+        links = links.unionByName(_links_between_blocks(docs, placed.where("blocks > 1"), links, width, percent))
 
     components = connected_components(links).withColumnRenamed("node", "row")
     rooted = written(equal.join(components, "row", "left").select(
         "set_id", "doc_id", F.coalesce("component", "row").alias("component")), "rooted-sets")
-    names = written(rooted.groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
+    names = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = written(rooted.join(names, "component").select("set_id", "component_id"), "components")
     return sketches.join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

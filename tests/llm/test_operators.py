@@ -70,6 +70,7 @@ def _plain_components(texts, width, percent):
 @pytest.mark.parametrize("width, percent, block", [(3, 90, 1500), (5, 80, 1500), (3, 80, 6)])
 def test_similar_documents_equal_all_pairs(spark, monkeypatch, width, percent, block):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", block)  # a small one splits the groups
+    monkeypatch.setattr(jaccard, "PILOTS", min(block, 2))
     rng = random.Random(width * percent)
     texts = list(ODD) + ["A B", "a  b"]
     for _ in range(6):
