@@ -188,12 +188,13 @@ def _compared(texts: DataFrame, width: int, percent: int) -> DataFrame:
                       lambda g: _similar(g, width, percent), "a long, b long")
 
 
-def _links_between_blocks(docs: DataFrame, placed: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between the documents outside a group's largest component and all others of the group.
+def _with_links_between_blocks(docs: DataFrame, placed: DataFrame, links: DataFrame, width: int, percent: int) -> DataFrame:
+    """The components of ``links`` as links, and those between the documents outside a group's largest component and all others of the group.
 
     Within the largest component nothing is left to connect. So near copies, however many, aren't sent to each other's blocks.
     """
-    components = connected_components(links).withColumnRenamed("node", "row")
+    connected = connected_components(links)
+    components = connected.withColumnRenamed("node", "row")
     labelled = written(placed.join(components, "row", "left").withColumn("component", F.coalesce("component", "row")), "labelled")
     largest = labelled.groupBy("candidates", "component").count().groupBy("candidates").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"))
@@ -206,7 +207,8 @@ def _links_between_blocks(docs: DataFrame, placed: DataFrame, links: DataFrame,
         F.lit(0).alias("side"), F.array(_block("parts")).alias("lows"), F.when(F.col("outside"), every("blocks")).alias("others")))
     met = texts.select("candidates", "row", "text", F.inline(sides)).where("others IS NOT NULL").select(
         "candidates", "row", "text", F.col("side").alias("block"), F.explode("lows").alias("low"), "others")
-    return _compared(met.withColumn("other", F.explode("others")).withColumn("high", -1 - F.col("other")), width, percent)
+    between = _compared(met.withColumn("other", F.explode("others")).withColumn("high", -1 - F.col("other")), width, percent)
+    return connected.toDF("a", "b").unionByName(between)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -238,7 +240,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     inside = _texts(docs, placed).withColumn("low", F.explode(own)).withColumn("high", F.col("low"))
     links = written(_compared(inside, width, percent), "document-links")
     if blocks.where("blocks > 1").take(1):
-        links = links.unionByName(_links_between_blocks(docs, placed.where("blocks > 1"), links, width, percent))
+        links = _with_links_between_blocks(docs, placed.where("blocks > 1"), links, width, percent)
 
     components = connected_components(links).withColumnRenamed("node", "row")
     rooted = written(equal.join(components, "row", "left").select(
