@@ -1,7 +1,8 @@
 """A quality classifier trained by Bradley-Terry pairwise ranking.
 
-Each text has a vector of features of its characters, words and lines. From
-labelled rows, preference pairs (a good text, a bad one) are drawn, and the
+Each text has a vector of features: of its characters, words and lines, and how often it
+uses each of some hundred groups of words and of word pairs. The pairs tell prose from the same words in
+disorder. From labelled rows, preference pairs (a good text, a bad one) are drawn, and the
 weights minimise the logistic loss on the differences of their features. A text's
 score is its weighted sum. The threshold is a quantile of the labelled rows'
 scores: the share that is labelled bad. Scores are shifted so that it lies at 0.7.
@@ -13,6 +14,7 @@ import math
 from collections.abc import Iterator
 from operator import eq
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,14 @@ THRESHOLD = 0.7
 #: Labelled rows that training uses at most, in order of a hash of their ids; they go to the driver as features.
 MAX_LABELLED = 20_000
 PAIRS = 60_000
+#: Preference pairs whose differences are held in memory at a time.
+PAIRS_AT_ONCE = 4000
+#: Groups, by hash, of words and of pairs of neighbouring words.
+WORD_GROUPS, PAIR_GROUPS = 128, 384
+#: Weights of groups are held back this many times more than others: rare words say little about other texts.
+GROUP_PENALTY = 30
+COUNTS = 16
+WIDTH = COUNTS + WORD_GROUPS + PAIR_GROUPS
 
 _CLASSES = np.zeros((256, 9))
 for _i, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b".,;:?'\"()-", b"!", b"|",
@@ -31,15 +41,25 @@ for _i, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n"
     _CLASSES[list(_bytes), _i] = 1
 
 
-def features(text: str | None) -> list[float]:
-    """Features of the whole text; a null or blank text has only the last one."""
+def _groups(words: list[bytes]) -> np.ndarray:
+    """Square roots of the shares of each group of words and of word pairs."""
+    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(33)
+    return np.sqrt(np.r_[np.bincount((hashes % np.uint64(WORD_GROUPS)).astype(int), minlength=WORD_GROUPS),
+                         np.bincount((pairs % np.uint64(PAIR_GROUPS)).astype(int), minlength=PAIR_GROUPS)] / len(words))
+
+
+def features(text: str | None) -> np.ndarray:
+    """Features of the whole text; for a null or blank text, all but one are 0."""
+    found = np.zeros(WIDTH, np.float32)
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     if not words:
-        return [0.0] * 15 + [1.0]
+        found[COUNTS - 1] = 1
+        return found
     n, lines = len(words), data.split(b"\n")
     classes = np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _CLASSES / len(data)
-    return [
+    found[:COUNTS - 1] = [
         *np.sqrt(classes),
         math.log(n),
         math.log((len(data) - n + 1) / n),  # length of a word
@@ -47,8 +67,9 @@ def features(text: str | None) -> list[float]:
         math.sqrt(sum(map(eq, words, words[1:])) / n),  # words said twice in a row
         1 - len(set(lines)) / len(lines),
         math.log(n / len(lines)),
-        0.0,
     ]
+    found[COUNTS:] = _groups(data.lower().split())
+    return found
 
 
 class Ranking(NamedTuple):
@@ -79,16 +100,20 @@ def fit(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e
     spread[spread < 1e-9] = 1
     z = (x - mean) / spread
     rng = np.random.default_rng(seed)
-    better, worse = z[good], z[~good]
-    d = better[rng.integers(len(better), size=pairs)] - worse[rng.integers(len(worse), size=pairs)]
+    better, worse = rng.choice(np.flatnonzero(good), pairs), rng.choice(np.flatnonzero(~good), pairs)
+    held = np.where(np.arange(width) < COUNTS, penalty, penalty * GROUP_PENALTY)
     w = np.zeros(width)
     for _ in range(25):  # Newton's method
-        p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))
-        gradient = penalty * w - d.T @ p / pairs
-        hessian = (d * (p * (1 - p))[:, None]).T @ d / pairs + penalty * np.eye(width)
+        gradient, hessian = held * w, np.diag(held)
+        for start in range(0, pairs, PAIRS_AT_ONCE):
+            some = slice(start, start + PAIRS_AT_ONCE)
+            d = z[better[some]] - z[worse[some]]
+            p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))
+            gradient -= d.T @ p / pairs
+            hessian += (d * (p * (1 - p))[:, None]).T @ d / pairs
         step = np.linalg.solve(hessian, gradient)
         w -= step
-        if abs(step).max() < 1e-6:
+        if abs(step).max() < 1e-4:
             break
     return Ranking(mean, spread, w, float(np.quantile(z @ w, 1 - good.mean(), method="midpoint")))
 
@@ -101,7 +126,7 @@ def _mapped(docs: DataFrame, text: str, fields: list[T.StructField], columns) ->
         for whole in batches:
             for start in range(0, whole.num_rows, 2000):
                 batch = whole.slice(start, 2000)
-                x = np.array([features(t.as_py()) for t in batch.column(batch.schema.get_field_index(text))])
+                x = np.array([features(t.as_py()) for t in batch.column(batch.schema.get_field_index(text))]).reshape(-1, WIDTH)
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns(x)],
                                                  [*batch.schema.names, *(f.name for f in fields)])
 
@@ -116,11 +141,11 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     some = labels.where("quality IS NOT NULL").select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     rows = _mapped(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("quality", "text"), "text",
-                   [T.StructField("features", T.ArrayType(T.DoubleType()))],
-                   lambda x: [pa.array(list(x), pa.list_(pa.float64()))]).select("quality", "features").toPandas()
-    x = np.array(rows["features"].tolist()).reshape(len(rows), len(features("")))
-    order = np.lexsort([*x.T, rows["quality"]])  # the order of arrival must not decide which pairs are drawn
-    return fit(x[order], rows["quality"].to_numpy()[order] == 1)
+                   [T.StructField("features", T.BinaryType())],
+                   lambda x: [pa.array([row.tobytes() for row in x], pa.binary())]).select("quality", "features").toPandas()
+    rows = rows.sort_values(["quality", "features"])  # the order of arrival must not decide which pairs are drawn
+    x = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, WIDTH)
+    return fit(x, rows["quality"].to_numpy() == 1)
 
 
 def score(docs: DataFrame, ranking: Ranking, text: str = "text", to: str = "score") -> DataFrame:

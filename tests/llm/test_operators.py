@@ -340,6 +340,18 @@ def test_quality_ranking(spark):
     assert not quality.train(docs, labels.limit(0)).weights.any()
 
 
+def test_quality_tells_prose_from_its_words_in_disorder(spark):
+    rng = random.Random(8)  # invented sentences; the bad texts have the same words and marks
+    parts = ["the old mill", "a grey heron", "my neighbour", "the night train"], ["waits for", "looks past", "belongs to"], [
+        "the river.", "an empty field.", "the town below."]
+    good = [" ".join(rng.choice(p) for _ in range(25) for p in parts) for _ in range(300)]
+    bad = [" ".join(rng.sample(t.split(), len(t.split()))) for t in good]
+    docs = _docs(spark, good + bad)
+    labels = docs.where("doc_id % 3 != 0").select("doc_id", (F.col("doc_id") < 300).cast("int").alias("quality"))
+    scores = {r["doc_id"]: r["score"] for r in quality.score(docs, quality.train(docs, labels)).collect()}
+    assert sum((scores[i] >= 0.7) == (i < 300) for i in range(0, 600, 3)) >= 190
+
+
 def test_shards_have_equal_bytes(spark):
     texts = [*ODD, *("t" * (i % 50) for i in range(3000)), *["same text"] * 1500]
     docs = _docs(spark, texts)
