@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import written
 from .grouped import map_groups
+from .marks import with_mark
 from .shingles import mix, shingles
 
 #: What a block of a group holds at most, on average: documents and shingles.
@@ -60,22 +61,6 @@ def _spare(size: int, percent: int) -> int:
     return max(0, min(_kept(n, percent) - _misses(n, percent) for n in (size, smallest)) - 1)
 
 
-def _maybe_among(docs: DataFrame, some: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose row is in ``some``, and few others, without a shuffle.
-
-    The rows are hashed to a bitmap of 2^24 bits: at most 512 rows of 4 KB, so it can
-    always be broadcast. With very many ids it only lets more rows through.
-    """
-    place = F.pmod(F.xxhash64("row"), F.lit(1 << 24))
-    bits = some.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits"))
-    bit = F.bitmap_bit_position("_place")
-    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = docs.withColumn("_place", place).join(
-        F.broadcast(bits), F.bitmap_bucket_number("_place") == F.col("_bucket"))
-    return marked.where(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select(docs.columns)
-
-
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, row, n_shingles, set_id (equal for equal sets; null without shingles), the kept tokens and how many are to spare."""
     names = ["doc_id", "row", "n_shingles", "set_id", "spare", "tokens"]
@@ -179,7 +164,7 @@ def _block(blocks: str) -> Column:
 
 def _texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """``placed`` with the texts of its rows, one for each."""
-    return _maybe_among(docs.select("row", "text"), placed).join(placed, "row").dropDuplicates(["row"])
+    return with_mark(docs.select("row", "text"), placed).where("marked").drop("marked").join(placed, "row").dropDuplicates(["row"])
 
 
 def _compared(texts: DataFrame, width: int, percent: int) -> DataFrame:

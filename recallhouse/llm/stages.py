@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..session import written
 from ..sources.tables import read_table
 from . import bpe, jaccard, mixing, quality, surrogates
+from .marks import with_mark
 from .queries import SURROGATE_KEY, default_tokenizer
 from .text import word_count
 
@@ -41,7 +42,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
         F.col("doc_id").alias(row), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
     kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))
-    return rows.join(written(kept, "kept-rows"), row, "left_semi").select(docs.columns)
+    dropped = written(rows.select(row).join(kept, row, "left_anti").select(F.col(row).alias("row")), "dropped-rows")
+    # Only texts that may have to go are dealt out. As a struct, the input's columns can't clash with others.
+    packed = with_mark(rows.select(F.col(row).alias("row"), F.struct(*docs.columns).alias("doc")), dropped)
+    unsure = packed.where("marked").join(dropped, "row", "left_anti")
+    return packed.where("NOT marked").select("doc.*").unionByName(unsure.select("doc.*"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
