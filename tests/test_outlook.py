@@ -69,6 +69,28 @@ def test_ranges_overlap_exactly_if_they_share_a_whole_block(spark):
             assert (a <= d and c <= b) == any(own[k] or other[k] for k in own.keys() & other.keys())
 
 
+def _repeated(rows):
+    """Pair by pair: the latest earlier recall of the same firm with a lot in common, the lowest number first."""
+    for number, firm, day, first, last in rows:
+        earlier = [(-d, n) for n, f, d, a, b in rows if f == firm and d < day and a <= last and first <= b]
+        if earlier:
+            yield number, firm, min(earlier)[1], day + min(earlier)[0]
+
+
+def test_lots_of_firms_with_many_recalls_are_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(lots, "PART_RECALLS", 100)
+    rng = random.Random(4)
+    rows = [(f"R{i:03}", rng.choice("AAAB"), rng.randrange(40), a, a + rng.choice([0, 5, 50, 3000])) for i in range(400) for a in [rng.randrange(5000)]]
+    recalls = spark.createDataFrame([(n, f, d, f"Lot codes {a} through {b}") for n, f, d, a, b in rows], "recall_number string, firm_key string, day int, code_info string")
+    got = lots.repeated_lot_recalls(recalls.withColumn("initiated_on", F.date_from_unix_date("day")))
+    assert sorted(map(tuple, got.collect())) == sorted(_repeated(rows))
+
+
+def test_later_recalls_of_lots_replace_those_they_cover():
+    ranges = [(day, 1000 * day, 1000 * day + 900, f"R{day}") for day in range(50)]
+    assert list(lots.latest_before([*ranges, (60, 900, 2000, "x"), (61, 0, 10 ** 9, "y")])) == [None] * 50 + [(2, "R2"), (60, "x")]
+
+
 @pytest.mark.parametrize("text, want", [
     ("LOT CODES 5A through 7", (5, 7)), ("Lot codes 5  through 7", None), ("x lot codes 5 through 1234567890", None),
     ("lot codes 5AB through 7; lot codes 8 Through 9Z.", (8, 9)), (None, None)])
