@@ -2,16 +2,16 @@
 
 Each text has a vector of features: of its characters, words and lines, and how often it
 uses each of some hundred groups of words and of word pairs. The pairs tell prose from the same words in
-disorder. From labelled rows, preference pairs (a good text, a bad one) are drawn, and the
-weights minimise the logistic loss on the differences of their features. A text's
-score is its weighted sum. The threshold is a quantile of the labelled rows'
+disorder. The labelled rows are dealt out to chunks at random. In each, every good text is preferred to every
+bad one, and the weights minimise the logistic loss on the differences of the pairs' features, over all chunks. A text's
+score is its weighted sum. The threshold is a quantile of all labelled rows'
 scores: the share that is labelled bad. Scores are shifted so that it lies at 0.7.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 from typing import NamedTuple
 from zlib import crc32
@@ -22,16 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import written
+
 THRESHOLD = 0.7
-#: Labelled rows that training uses at most, in order of a hash of their ids; they go to the driver as features.
-MAX_LABELLED = 20_000
-PAIRS = 60_000
-#: Preference pairs whose differences are held in memory at a time.
-PAIRS_AT_ONCE = 4000
+#: Labelled rows that are compared with each other.
+CHUNK = 2000
+#: How many rows of the rarer label a chunk has on average, at least. For this they go to several chunks if they are few.
+RARER = 20
 #: Groups, by hash, of words and of pairs of neighbouring words.
 WORD_GROUPS, PAIR_GROUPS = 128, 384
-#: Weights of groups are held back this many times more than others: rare words say little about other texts.
-GROUP_PENALTY = 30
+#: How much weights are held back, and how many times more those of groups: rare words say little about other texts.
+PENALTY, GROUP_PENALTY = 1e-3, 30
 COUNTS = 16
 WIDTH = COUNTS + WORD_GROUPS + PAIR_GROUPS
 
@@ -87,37 +88,6 @@ class Ranking(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.margins(x) + math.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3, seed: int = 7) -> Ranking:
-    """Learn weights from ``pairs`` random pairs of a good and a bad row.
-
-    Without good rows every text scores below the threshold, and without bad ones
-    every text reaches it; without rows at all, too.
-    """
-    width = x.shape[1]
-    if not good.any() or good.all():
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 1.0 if len(good) and not good.any() else 0.0)
-    mean, spread = x.mean(0), x.std(0)
-    spread[spread < 1e-9] = 1
-    z = (x - mean) / spread
-    rng = np.random.default_rng(seed)
-    better, worse = rng.choice(np.flatnonzero(good), pairs), rng.choice(np.flatnonzero(~good), pairs)
-    held = np.where(np.arange(width) < COUNTS, penalty, penalty * GROUP_PENALTY)
-    w = np.zeros(width)
-    for _ in range(25):  # Newton's method
-        gradient, hessian = held * w, np.diag(held)
-        for start in range(0, pairs, PAIRS_AT_ONCE):
-            some = slice(start, start + PAIRS_AT_ONCE)
-            d = z[better[some]] - z[worse[some]]
-            p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))
-            gradient -= d.T @ p / pairs
-            hessian += (d * (p * (1 - p))[:, None]).T @ d / pairs
-        step = np.linalg.solve(hessian, gradient)
-        w -= step
-        if abs(step).max() < 1e-4:
-            break
-    return Ranking(mean, spread, w, float(np.quantile(z @ w, 1 - good.mean(), method="midpoint")))
-
-
 def _mapped(docs: DataFrame, text: str, fields: list[T.StructField], columns) -> DataFrame:
     """``docs`` with the columns that ``columns`` makes from a matrix of features."""
     docs = docs.drop(*[f.name for f in fields])
@@ -133,19 +103,92 @@ def _mapped(docs: DataFrame, text: str, fields: list[T.StructField], columns) ->
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *fields]))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking:
-    """A ranking from ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs``; null labels don't count.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Features, whether labelled good, and whether not a repeated row, for some rows at a time."""
+    for batch in batches:
+        for some in np.array_split(np.arange(batch.num_rows), -(-batch.num_rows // CHUNK)) if batch.num_rows else ():
+            rows = batch.slice(some[0], len(some))
+            x = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(-1, WIDTH).astype(float)
+            yield x, *(rows.column(c).to_numpy(zero_copy_only=False).astype(bool) for c in ("good", "own"))
+
+
+def _total(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """The sum of what ``part`` makes of each chunk of ``rows``. Each core adds up its own, so few sums go to the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width)
+        for chunk in _chunks(batches):
+            total += part(*chunk)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    It uses at most ``max_labelled`` labels, so they can be broadcast to the documents.
+    sums = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, "total binary")
+    return sum((np.frombuffer(r["total"]) for r in sums.collect()), np.zeros(width))
+
+
+def _moments(x: np.ndarray, good: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Sums of features and of their squares, the number of rows and that of good ones."""
+    return np.r_[x[own].sum(0), (x[own] ** 2).sum(0), own.sum(), (own & good).sum()]
+
+
+def _slopes(z: np.ndarray, good: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian of the loss over all pairs of a good and a bad row, and their weight: each row counts alike."""
+    better, worse = z[good], z[~good]
+    if not len(better) or not len(worse):
+        return np.zeros(len(w) * (len(w) + 1) + 1)
+    p = 1 / (1 + np.exp(np.clip((better @ w)[:, None] - worse @ w, -30, 30)))
+    h = p * (1 - p)
+    mixed = better.T @ (h @ worse)
+    hessian = (better.T * h.sum(1)) @ better + (worse.T * h.sum(0)) @ worse - mixed - mixed.T
+    return np.r_[worse.T @ p.sum(0) - better.T @ p.sum(1), hessian.ravel(), p.size] * (len(z) / p.size)
+
+
+def fit(rows: DataFrame) -> Ranking:
+    """Learn weights and threshold from all ``rows`` (features, good, own).
+
+    Without good rows every text scores below the threshold, and without bad ones
+    every text reaches it; without rows at all, too.
     """
-    some = labels.where("quality IS NOT NULL").select("doc_id", "quality").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    rows = _mapped(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("quality", "text"), "text",
-                   [T.StructField("features", T.BinaryType())],
-                   lambda x: [pa.array([row.tobytes() for row in x], pa.binary())]).select("quality", "features").toPandas()
-    rows = rows.sort_values(["quality", "features"])  # the order of arrival must not decide which pairs are drawn
-    x = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, WIDTH)
-    return fit(x, rows["quality"].to_numpy() == 1)
+    sums = _total(rows, _moments, 2 * WIDTH + 2)
+    n, n_good = sums[-2:]
+    if n_good in (0, n):
+        return Ranking(np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), 1.0 if n and not n_good else 0.0)
+    mean = sums[:WIDTH] / n
+    spread = np.sqrt(np.maximum(sums[WIDTH:-2] / n - mean ** 2, 0))
+    spread[spread < 1e-6] = 1
+    held = np.where(np.arange(WIDTH) < COUNTS, PENALTY, PENALTY * GROUP_PENALTY)
+    w = np.zeros(WIDTH)
+    for _ in range(25):  # Newton's method
+        found = _total(rows, lambda x, good, own: _slopes((x - mean) / spread, good, w), WIDTH * (WIDTH + 1) + 1)
+        weight = max(found[-1], 1)
+        step = np.linalg.solve(np.diag(held) + found[WIDTH:-1].reshape(WIDTH, WIDTH) / weight, held * w + found[:WIDTH] / weight)
+        w = w - step
+        if abs(step).max() < 1e-3:
+            break
+    ranking = Ranking(mean, spread, w, 0.0)
+
+    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, _, own in _chunks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(ranking.margins(x[own]))], ["margin"])
+
+    scored = written(rows.mapInArrow(margins, "margin double"), "margins")
+    below = scored.agg(F.percentile_approx("margin", float((n - n_good - 0.5) / n), 1_000_000)).first()[0]
+    above = scored.where(F.col("margin") > below).agg(F.min("margin")).first()[0]
+    return ranking._replace(cut=below if above is None else (below + above) / 2)
+
+
+def train(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """A ranking from all ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs``; null labels don't count."""
+    known = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
+    counts = {good: known.where(F.col("good") == good).count() for good in (True, False)}
+    rarer = min(counts, key=counts.get)
+    chunks = -(-sum(counts.values()) // CHUNK)
+    copies = max(1, min(chunks, -(-RARER * chunks // max(1, counts[rarer]))))
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == rarer, copies - 1).otherwise(0)))
+    # A hash deals out the rows, so neither their order nor their files decide which are compared.
+    dealt = docs.select("doc_id", "text").join(known, "doc_id").withColumn("copy", copy).withColumn(
+        "place", F.xxhash64("doc_id", "copy")).repartition("place").sortWithinPartitions("place", "text", "good")
+    rows = _mapped(dealt.select("good", (F.col("copy") == 0).alias("own"), "text"), "text", [T.StructField("features", T.BinaryType())],
+                   lambda x: [pa.array([row.tobytes() for row in x], pa.binary())]).drop("text")
+    return fit(written(rows, "labelled-features"))
 
 
 def score(docs: DataFrame, ranking: Ranking, text: str = "text", to: str = "score") -> DataFrame:

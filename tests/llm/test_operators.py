@@ -340,6 +340,16 @@ def test_quality_ranking(spark):
     assert not quality.train(docs, labels.limit(0)).weights.any()
 
 
+def test_quality_learns_from_all_labels(spark, monkeypatch):
+    """One good text among many bad ones, in several chunks: it is compared in each, and the threshold lies next to it."""
+    monkeypatch.setattr(quality, "CHUNK", 50)
+    docs = _docs(spark, ["the river runs slowly, past old mills."] + [f"BUY {i}!! " * 9 for i in range(299)])
+    ranking = quality.train(docs, docs.select("doc_id", (F.col("doc_id") == 0).cast("int").alias("quality")))
+    scores = {r["doc_id"]: r["score"] for r in quality.score(docs, ranking).collect()}
+    assert [i for i, s in scores.items() if s >= 0.7] == [0]
+    assert ranking.mean[quality.COUNTS - 6] == pytest.approx(np.mean([quality.features(r["text"])[quality.COUNTS - 6] for r in docs.collect()]), rel=1e-5)
+
+
 def test_quality_tells_prose_from_its_words_in_disorder(spark):
     rng = random.Random(8)  # invented sentences; the bad texts have the same words and marks
     parts = ["the old mill", "a grey heron", "my neighbour", "the night train"], ["waits for", "looks past", "belongs to"], [
