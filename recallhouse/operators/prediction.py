@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 #: Columns whose words tell about the class. None of them follows from the classification.
 TEXTS = ("reason_for_recall", "product_description", "distribution_pattern", "voluntary_mandated", "hazard_tag")
 FEATURES = 1 << 14
+#: Recalls that a task of the training holds, on average at most.
+TASK_RECALLS = 500_000
 
 
 def with_model_input(recalls: DataFrame) -> DataFrame:
@@ -32,11 +34,13 @@ def train(recalls: DataFrame, path: str) -> PipelineModel:
     The quality is the share of pairs of a Class I recall and another one that get the right order, null without such pairs.
     """
     known = with_model_input(recalls).where("class_rank IS NOT NULL")
+    learnt = known.where("NOT held_out")
+    tasks = max(recalls.sparkSession.sparkContext.defaultParallelism, -(-learnt.count() // TASK_RECALLS))
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}0-9]+"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(labelCol="is_class_i", regParam=0.01, maxIter=30),
-    ]).fit(known.where("NOT held_out"))
+    ]).fit(learnt.repartition(tasks, "recall_number", "text"))
     model.save(f"{path}/model")
     held_out = known.where("held_out")
     classes = held_out.select("is_class_i").distinct().count()
