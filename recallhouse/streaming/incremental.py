@@ -44,7 +44,7 @@ def merge_files(records: DataFrame, folder: str) -> None:
 
     Files are recorded last. If a load stops before that, the next one appends their records again, which changes nothing.
     """
-    new = records.join(merged_files(records.sparkSession, folder).select("file_id"), "file_id", "left_anti")
+    new = records.join(F.broadcast(merged_files(records.sparkSession, folder).select("file_id")), "file_id", "left_anti")
     append_landed(new, folder)
     new.select("file_id").distinct().withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(f"{folder}/files")
 
@@ -63,11 +63,13 @@ def current_recalls(spark: SparkSession, folder: str, columns: Sequence[str] = S
 
 
 def compact(spark: SparkSession, folder: str, columns: Sequence[str] = SILVER_RECALL_COLUMNS) -> None:
-    """Reduce the table to one row per recall. Nothing may be appended meanwhile.
+    """Reduce the table to one row per recall, unless nothing was appended since the last time. Nothing may be appended meanwhile.
 
     The reduced rows count once their place is recorded, so a compaction that stops part-way changes nothing.
     """
     version, _ = _last_compaction(spark, folder)
+    if not read_if_written(spark, f"{folder}/appended/after={version}", f"{ORDER_COL} long").take(1):
+        return
     path = f"{folder}/compacted/{uuid.uuid4().hex}"
     keep_first(_rows(spark, folder, columns), "recall_number", ORDER_COL).write.parquet(path)
     spark.createDataFrame([(version + 1, path)], _COMPACTIONS).coalesce(1).write.mode("append").parquet(f"{folder}/compactions")

@@ -125,6 +125,15 @@ def test_a_file_is_merged_once_and_compaction_keeps_results(spark):
         incremental.compact(spark, folder)
 
 
+def test_nothing_is_compacted_without_new_rows(spark):
+    folder = tempfile.mkdtemp(prefix="recallhouse-incremental-")
+    raw = spark.createDataFrame([(1, "F-1")], "ingest_seq long, recall_number string").withColumn("file_id", F.lit(1).cast("long"))
+    for _ in range(2):
+        incremental.merge_files(raw, folder)
+        incremental.compact(spark, folder)
+    assert len(os.listdir(f"{folder}/compacted")) == 1 and incremental.current_recalls(spark, folder).count() == 1
+
+
 def test_incremental_batches_in_any_order_and_twice(spark):
     raw, folder = spark.createDataFrame(ROWS, records.RECORD_SCHEMA), _folder() + "/recalls"
     for low, high in ((3, 6), (0, 3), (3, 6)):
