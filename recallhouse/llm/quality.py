@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import written
+from .marks import with_mark
 
 THRESHOLD = 0.7
 #: Labelled rows that are compared with each other.
@@ -175,6 +176,18 @@ def fit(rows: DataFrame) -> Ranking:
     return ranking._replace(cut=below if above is None else (below + above) / 2)
 
 
+def _labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id, features and good of every row of ``docs`` for each of its labels in ``known`` (doc_id, good).
+
+    Features are made where the texts are read, of those that may have a label. So no text is shuffled, however many labels there are.
+    """
+    row = F.col("doc_id").cast("string").alias("row")  # hashed alike whatever types of numbers the two tables have
+    likely = with_mark(docs.select(row, "doc_id", "text"), known.select(row)).where("marked").select("doc_id", "text")
+    found = _mapped(likely, "text", [T.StructField("features", T.BinaryType())],
+                    lambda x: [pa.array([row.tobytes() for row in x], pa.binary())]).drop("text")
+    return found.join(known.hint("merge"), "doc_id")
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Ranking:
     """A ranking from all ``labels`` (doc_id, quality 0 or 1) and the texts of ``docs``; null labels don't count."""
     known = labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
@@ -184,11 +197,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Ranking:
     copies = max(1, min(chunks, -(-RARER * chunks // max(1, counts[rarer]))))
     copy = F.explode(F.sequence(F.lit(0), F.when(F.col("good") == rarer, copies - 1).otherwise(0)))
     # A hash deals out the rows, so neither their order nor their files decide which are compared.
-    dealt = docs.select("doc_id", "text").join(known, "doc_id").withColumn("copy", copy).withColumn(
-        "place", F.xxhash64("doc_id", "copy")).repartition("place").sortWithinPartitions("place", "text", "good")
-    rows = _mapped(dealt.select("good", (F.col("copy") == 0).alias("own"), "text"), "text", [T.StructField("features", T.BinaryType())],
-                   lambda x: [pa.array([row.tobytes() for row in x], pa.binary())]).drop("text")
-    return fit(written(rows, "labelled-features"))
+    dealt = _labelled(docs, known).withColumn("copy", copy).withColumn("place", F.xxhash64("doc_id", "copy")).repartition(
+        "place").sortWithinPartitions("place", "features", "good")
+    return fit(written(dealt.select("good", (F.col("copy") == 0).alias("own"), "features"), "labelled-features"))
 
 
 def score(docs: DataFrame, ranking: Ranking, text: str = "text", to: str = "score") -> DataFrame:

@@ -350,6 +350,16 @@ def test_quality_learns_from_all_labels(spark, monkeypatch):
     assert ranking.mean[quality.COUNTS - 6] == pytest.approx(np.mean([quality.features(r["text"])[quality.COUNTS - 6] for r in docs.collect()]), rel=1e-5)
 
 
+def test_quality_training_shuffles_no_texts(spark, capsys):
+    docs = _docs(spark, ["one text", None, "another", "without a label"])
+    known = spark.createDataFrame([(0, True), (0, False), (1, True), (2, False), (9, True), (None, True)], "doc_id int, good boolean")
+    found = quality._labelled(docs, known)
+    assert sorted((r["doc_id"], r["good"]) for r in found.collect()) == [(0, False), (0, True), (1, True), (2, False)]
+    found.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("features" in columns for columns in shuffled) and not any("text" in columns for columns in shuffled)
+
+
 def test_quality_tells_prose_from_its_words_in_disorder(spark):
     rng = random.Random(8)  # invented sentences; the bad texts have the same words and marks
     parts = ["the old mill", "a grey heron", "my neighbour", "the night train"], ["waits for", "looks past", "belongs to"], [
