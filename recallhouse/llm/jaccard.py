@@ -7,8 +7,9 @@ First, candidates are grouped without looking at pairs. Each document keeps the
 tokens with the smallest hashes, more than the filter needs. Two similar documents
 share many of these, so they also share one of the rarest of them: a second
 order, by frequency, picks few tokens that hardly any unrelated
-documents have, and passages that many share come last. Documents connected by such
-tokens make a group.
+documents have, and passages that many share come last. A token that few documents have links only
+those pairs of them that share enough tokens in all, so that chance matches don't chain unrelated documents.
+Documents connected by such tokens make a group.
 
 Then the groups' texts meet in tasks. There, a pair must share a prefix token under
 each of several further orders, and only pairs that pass all filters are verified, unless
@@ -35,6 +36,10 @@ from .shingles import mix, shingles
 #: What a block of a group holds at most, on average: documents and shingles.
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 1_500_000
+#: Tokens that at most so many different texts have are rare: they link only pairs that share enough of them. Others link all their texts.
+PAIRED = 16
+#: How many tokens above its misses a document keeps, at least, if it has them.
+MORE = 12
 #: Documents of a large group that go to each of its blocks.
 PILOTS = 8
 #: Orders under which a pair must share a prefix token: shingles by hash after scrambling with each of these.
@@ -47,8 +52,12 @@ def _misses(size, percent: int):
 
 
 def _kept(size: int, percent: int) -> int:
-    """How many of the smallest hashes a document keeps: 7/4 of what the prefix filter needs."""
-    return min(size, _misses(size, percent) * 7 // 4 + 1)
+    """How many of the smallest hashes a document keeps: 7/4 of what the prefix filter needs, but MORE than that of a short text.
+
+    Without these, a short text could spare so few tokens that a few common phrases would connect it with unrelated ones.
+    """
+    misses = _misses(size, percent)
+    return min(size, misses + max(misses * 3 // 4 + 1, MORE))
 
 
 def _spare(size: int, percent: int) -> int:
@@ -82,6 +91,17 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
         run, "doc_id long, row long, n_shingles long, set_id long, spare int, tokens array<long>")
 
 
+def _pairs(links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share as many of the rare tokens in ``links`` (a, need, token) as either needs."""
+    # Near copies share many tokens, so equal lists of sets are counted before pairs are made of them.
+    lists = links.groupBy("token").agg(F.sort_array(F.collect_list(F.struct("a", "need"))).alias("sets")).where(
+        F.size("sets") > 1).groupBy("sets").agg(F.count(F.lit(1)).alias("shared"))
+    pairs = F.flatten(F.transform("sets", lambda x, i: F.transform(F.slice("sets", i + 2, F.size("sets")), lambda y: F.struct(
+        x["a"].alias("a"), y["a"].alias("b"), F.greatest(x["need"], y["need"]).alias("need")))))
+    return lists.select("shared", F.inline(pairs)).groupBy("a", "b", "need").agg(F.sum("shared").alias("shared")).where(
+        "shared >= need").select("a", "b")
+
+
 def _candidate_groups(sketches: DataFrame) -> DataFrame:
     """set_id and candidates, a number that all sets share that might be similar; sets without any are left out."""
     # Tokens are dealt out once, for counting and for joining the counts; a very common token's rows only stream by.
@@ -94,10 +114,15 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     chosen = shared.groupBy("set_id").agg(
         F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("n", "token"))).alias("by_rarity"))
     left = F.size("by_rarity") - F.col("spare")
-    picked = chosen.where(left > 0).select("set_id", F.explode(F.slice("by_rarity", 1, left)).alias("t"))
-    links = written(picked.select(F.col("set_id").alias("a"), F.col("t.token").alias("token")), "candidates")
-    first = written(links.groupBy("token").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"), "candidates")
-    found = connected_components(links.join(first, "token").select("a", "b"))
+    frequent = F.size(F.filter("by_rarity", lambda t: t["n"] > PAIRED))
+    # Similar sets share more kept tokens than are to spare. What the frequent ones can't make up for must be rare ones.
+    picked = chosen.where(left > 0).select(
+        "set_id", F.greatest(F.col("spare") + 1 - frequent, F.lit(1)).alias("need"),
+        F.explode(F.slice("by_rarity", 1, F.greatest(left, F.size("by_rarity") - frequent))).alias("t"))
+    links = written(picked.select(F.col("set_id").alias("a"), "need", "t.token", "t.n"), "candidates")
+    frequent_ones = links.where(F.col("n") > PAIRED)
+    first = written(frequent_ones.groupBy("token").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("sets")).where("sets > 1"), "candidates")
+    found = connected_components(frequent_ones.join(first, "token").select("a", "b").unionByName(_pairs(links.where(F.col("n") <= PAIRED))))
     roots = found.select(F.col("component").alias("set_id"), F.col("component").alias("candidates")).distinct()
     return found.select(F.col("node").alias("set_id"), F.col("component").alias("candidates")).unionByName(roots)
 

@@ -83,6 +83,16 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, width, percent, b
     assert jaccard.similar_documents(_docs(spark, texts).limit(0), width, percent).count() == 0
 
 
+def test_shared_passages_do_not_chain_unrelated_documents(spark):
+    """Each text, made up of numbers, shares a fifth of itself with the next one; two at the end are similar."""
+    part = lambda name, size: " ".join(f"{name}.{i}" for i in range(size))
+    texts = [" ".join((part(i, 120), part(f"x{i}", 40), part(f"x{i + 1}", 40))) for i in range(40)]
+    docs = _docs(spark, [*texts, texts[-1] + " end"]).withColumn("row", F.col("doc_id"))
+    sketches = jaccard._sketches(docs, 3, 90)
+    found = jaccard._candidate_groups(sketches).join(sketches, "set_id").groupBy("candidates").agg(F.sort_array(F.collect_set("row")).alias("rows"))
+    assert [r["rows"] for r in found.collect()] == [[39, 40]]
+
+
 def test_one_row_of_similar_ones_stays_whatever_its_id(spark):
     rows = [(None, "a text of its own"), (None, "two rows have this text"), (7, "two rows have this text"), (3, "id three twice"),
             (3, "id three twice"), (3, "but other words here"), (None, None), (9, "later"), (8, "later")]
