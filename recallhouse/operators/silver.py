@@ -7,7 +7,7 @@ reduced map-side before their shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +62,11 @@ def derive_recall_columns(conformed: DataFrame) -> DataFrame:
     })
 
 
-def clean_recalls(raw: DataFrame, order: str = ORDER_COL, also: Sequence[str] = ()) -> DataFrame:
+def clean_recalls(raw: DataFrame, order: str = ORDER_COL, also: Sequence[str] = (),
+                  first: Callable[[DataFrame, str, str], DataFrame] = keep_first) -> DataFrame:
     """Deduped, cleaned recalls: the first landed record per recall_number, with all derived columns.
 
-    ``also`` names further raw columns to keep.
+    ``also`` names further raw columns to keep; ``first`` is how the first records are found.
 
     The dedupe runs before the derivations so the regular expressions run only
     on surviving rows; every derived value depends on its own row alone, so the
@@ -73,8 +74,7 @@ def clean_recalls(raw: DataFrame, order: str = ORDER_COL, also: Sequence[str] =
     """
     conformed = conform_schema(drop_private_columns(raw))
     keep = [order, *also, *[c for c in conformed.columns if c in _BASE_INPUTS]]
-    first = keep_first(conformed.select(*keep), "recall_number", order)
-    derived = derive_recall_columns(first)
+    derived = derive_recall_columns(first(conformed.select(*keep), "recall_number", order))
     return derived.withColumn("states", fx.exposed_states("distribution_pattern"))
 
 

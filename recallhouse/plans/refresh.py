@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..session import scratch_path
 from ..sources import records
 from .warehouse import Warehouse
 
@@ -39,7 +38,4 @@ def run_refresh(warehouse: Warehouse, raw: DataFrame, population: DataFrame, rep
 
 def refresh_from_files(warehouse: Warehouse, landed_folder: str, population: DataFrame, reports_folder: str) -> DataFrame:
     """:func:`run_refresh` over every record of all files in ``landed_folder``, which are read once."""
-    spark = warehouse.spark
-    path = scratch_path(spark, "landed-records")
-    records.load_landed_files(spark, landed_folder).write.parquet(path)
-    return run_refresh(warehouse, spark.read.schema(records.RECORD_SCHEMA).parquet(path), population, reports_folder)
+    return run_refresh(warehouse, records.load_landed_files(warehouse.spark, landed_folder), population, reports_folder)

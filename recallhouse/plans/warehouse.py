@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bronze, marts, quality, reports, silver
+from ..operators.dedupe import keep_first_of_repeated
 
 TABLES: tuple[str, ...] = (
     "bronze_enforcement", "dim_state", "silver_recall", "silver_firm", "silver_exposure",
@@ -91,12 +92,12 @@ class Warehouse:
         path = self._version_path(version)
 
         def write(df: DataFrame, name: str) -> DataFrame:
-            df.write.mode("errorifexists").parquet(f"{path}/{name}")
+            df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{path}/{name}")
             return self.spark.read.parquet(f"{path}/{name}")
 
         write(bronze.bronze_enforcement(raw), "bronze_enforcement")
         dim = write(marts.dim_state(population), "dim_state")
-        base = write(silver.stored_recalls(silver.clean_recalls(raw)), "silver_recall")
+        base = write(silver.stored_recalls(silver.clean_recalls(raw, first=keep_first_of_repeated)), "silver_recall")
         firms = write(silver.silver_firm(base), "silver_firm")
         write(silver.silver_exposure(base), "silver_exposure")
         write(marts.gold_firm_scorecard(base, firms), "gold_firm_scorecard")

@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from recallhouse.operators import marts, reports, silver
+from recallhouse.operators import dedupe, marts, reports, silver
 from recallhouse.session import checkpoint_root
 from recallhouse.sources import api, records
 from recallhouse.streaming import bronze_stream, closures, hazard_stream, incremental
@@ -169,3 +169,23 @@ def test_state_trend_and_hazard_profile(spark):
     base = silver.clean_recalls(spark.createDataFrame(rows, records.RECORD_SCHEMA))
     got = reports.firm_hazard_profile(base, marts.gold_firm_scorecard(base, silver.silver_firm(base))).collect()
     assert sorted((r["recalls"], r["class_i"], r["hazard_pct"]) for r in got) == [(1, 1, 25.0), (3, 3, 75.0)]
+
+def test_landed_records_are_numbered_without_being_sorted(spark, capsys):
+    folder = _folder()
+    for name in ("b", "a"):
+        with open(os.path.join(folder, f"{name}.jsonl"), "w") as f:
+            f.write("\n".join(json.dumps([{"recalling_firm": f"{name}{i}{j}"} for j in range(1 + i % 3)]) for i in range(5)))
+    landed = records.load_landed_files(spark, folder)
+    want = [f"{name}{i}{j}" for name in "ab" for i in range(5) for j in range(1 + i % 3)]
+    for _ in range(2):  # numbers hold for every evaluation
+        assert [r["recalling_firm"] for r in sorted(landed.collect(), key=lambda r: r["ingest_seq"])] == want
+    landed.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
+def test_only_repeated_keys_are_dealt_out(spark):
+    rows = [(1, "a"), (0, "a"), (2, None), (3, None), (4, "b"), (5, ""), (6, "c"), (7, "a")]
+    df = spark.createDataFrame(rows, "ingest_seq long, recall_number string")
+    got = dedupe.keep_first_of_repeated(df, "recall_number", "ingest_seq")
+    assert sorted(r["ingest_seq"] for r in got.collect()) == [0, 2, 4, 5, 6]
+    assert got.columns == df.columns
