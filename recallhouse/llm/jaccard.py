@@ -1,18 +1,14 @@
-"""Documents whose sets of word shingles are similar: a Jaccard join by several global orders of tokens.
+"""Documents whose sets of word shingles are similar: a Jaccard join by equal parts of sets.
 
-Under any order that all documents share, the first tokens of two similar sets have
-one in common (the prefix filter), and longer prefixes have more. This is used twice.
+First, candidates are grouped without looking at pairs. Hash ranges split each set into
+more parts than two similar sets have differences, so some parts of both are equal
+(the pigeonhole principle). A part has several shingles. Phrases that many texts
+share fill whole parts only where most of a text is shared, so they don't chain unrelated documents, however many there are.
+The parts that most sets have can go, as similar sets have more equal parts than that. A part that few documents have links only
+those pairs of them that share enough parts in all. Documents connected by such parts make a group.
 
-First, candidates are grouped without looking at pairs. Each document keeps the
-tokens with the smallest hashes, more than the filter needs. Two similar documents
-share many of these, so they also share one of the rarest of them: a second
-order, by frequency, picks few tokens that hardly any unrelated
-documents have, and passages that many share come last. A token that few documents have links only
-those pairs of them that share enough tokens in all, so that chance matches don't chain unrelated documents.
-Documents connected by such tokens make a group.
-
-Then the groups' texts meet in tasks. There, a pair must share a prefix token under
-each of several further orders, and only pairs that pass all filters are verified, unless
+Then the groups' texts meet in tasks. There, a pair must share one of the first shingles under
+each of several orders that all documents share (the prefix filter), and only pairs that pass all filters are verified, unless
 they are connected already. Large groups are split into blocks, so a task's memory is bounded. A few documents of
 the group, its pilots, go to every block and connect near copies across blocks. What is not
 connected to most of the group by then is compared with all other blocks.
@@ -21,6 +17,7 @@ connected to most of the group by then is compared with all other blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +33,8 @@ from .shingles import mix, shingles
 #: What a block of a group holds at most, on average: documents and shingles.
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 1_500_000
-#: Tokens that at most so many different texts have are rare: they link only pairs that share enough of them. Others link all their texts.
+#: Parts that at most so many different texts have are rare: they link only pairs that share enough of them. Others link all their texts.
 PAIRED = 16
-#: How many tokens above its misses a document keeps, at least, if it has them.
-MORE = 12
 #: Documents of a large group that go to each of its blocks.
 PILOTS = 8
 #: Orders under which a pair must share a prefix token: shingles by hash after scrambling with each of these.
@@ -51,28 +46,52 @@ def _misses(size, percent: int):
     return size - -(-size * percent // 100)
 
 
-def _kept(size: int, percent: int) -> int:
-    """How many of the smallest hashes a document keeps: 7/4 of what the prefix filter needs, but MORE than that of a short text.
+def _differences(largest: int, percent: int) -> int:
+    """How many shingles at most only one of two similar sets has, neither being larger than ``largest``."""
+    return (100 - percent) * 2 * largest // (100 + percent)
+
+
+@cache
+def _classes(size: int, percent: int) -> list[int]:
+    """The largest sizes of those size classes where a set of ``size`` meets similar ones: its own class, and larger ones within reach.
 
-    Without these, a short text could spare so few tokens that a few common phrases would connect it with unrelated ones.
+    Similar sets meet in the class of the larger one. Classes whose similar sets are equal are left out, as equal sets are compared once.
     """
-    misses = _misses(size, percent)
-    return min(size, misses + max(misses * 3 // 4 + 1, MORE))
+    found, first, last = [], 1, 1
+    while first * percent <= 100 * size:
+        if last >= size and _differences(last, percent):
+            found.append(last)
+        first, last = last + 1, max(last + 1, last * 4 // 3)
+    return found
 
 
-def _spare(size: int, percent: int) -> int:
-    """How many of the kept, the most frequent, can go: any similar document still has one of the others among its own.
+@cache
+def _ranges(largest: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """For a size class: how many parts can go, where each part's hashes begin, and a number that names the part.
 
-    A document that keeps misses + m tokens shares at least min(m, m') of them with a
-    similar one that keeps misses' + m'. The smallest similar set decides what m' is at least.
+    Two similar sets have more equal parts than can go.
     """
-    smallest = -(-size * percent // 100)
-    return max(0, min(_kept(n, percent) - _misses(n, percent) for n in (size, smallest)) - 1)
+    differences = _differences(largest, percent)
+    spare = 1 + differences // 8
+    places = np.arange(differences + spare + 1, dtype=np.uint64)
+    return spare, places * np.uint64(2**64 // len(places)), mix(places + np.uint64(largest << 32))
+
+
+def _parts(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the parts of a set of ascending ``hashes``, for each of its size classes, and how many parts can go."""
+    classes = [_ranges(largest, percent) for largest in _classes(len(hashes), percent)]
+    if not classes:
+        return np.array([], np.uint64), 0
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes, out=sums[1:])
+    # What a part holds is the sum up to the next part's beginning, less that up to its own.
+    contents = [np.diff(sums[np.searchsorted(hashes, begins)], append=sums[-1:]) + names for _, begins, names in classes]
+    return mix(np.concatenate(contents)), min(spare for spare, _, _ in classes)
 
 
 def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, row, n_shingles, set_id (equal for equal sets; null without shingles), the kept tokens and how many are to spare."""
-    names = ["doc_id", "row", "n_shingles", "set_id", "spare", "tokens"]
+    """doc_id, row, n_shingles, set_id (equal for equal sets; null without shingles), its parts and how many of them can go."""
+    names = ["doc_id", "row", "n_shingles", "set_id", "spare", "parts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -81,20 +100,19 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sets = [shingles(t.as_py(), width) for t in batch.column("text")]
                 ids = [int((mix(s) * np.arange(1, 2 * len(s), 2, dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
                        if len(s) else None for s in sets]
-                kept = [s[:_kept(len(s), percent)].view(np.int64) for s in sets]
+                parts, spare = zip(*[_parts(s, percent) for s in sets])
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                    pa.array([_spare(len(s), percent) for s in sets], pa.int32()),
-                    pa.array(kept, pa.list_(pa.int64()))], names)
+                    pa.array(spare, pa.int32()), pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64()))], names)
 
     return docs.select("doc_id", "row", "text").mapInArrow(
-        run, "doc_id long, row long, n_shingles long, set_id long, spare int, tokens array<long>")
+        run, "doc_id long, row long, n_shingles long, set_id long, spare int, parts array<long>")
 
 
 def _pairs(links: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share as many of the rare tokens in ``links`` (a, need, token) as either needs."""
-    # Near copies share many tokens, so equal lists of sets are counted before pairs are made of them.
-    lists = links.groupBy("token").agg(F.sort_array(F.collect_list(F.struct("a", "need"))).alias("sets")).where(
+    """Pairs (a, b) of sets that share as many of the rare parts in ``links`` (a, need, part) as either needs."""
+    # Near copies share many parts, so equal lists of sets are counted before pairs are made of them.
+    lists = links.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("a", "need"))).alias("sets")).where(
         F.size("sets") > 1).groupBy("sets").agg(F.count(F.lit(1)).alias("shared"))
     pairs = F.flatten(F.transform("sets", lambda x, i: F.transform(F.slice("sets", i + 2, F.size("sets")), lambda y: F.struct(
         x["a"].alias("a"), y["a"].alias("b"), F.greatest(x["need"], y["need"]).alias("need")))))
@@ -104,25 +122,25 @@ def _pairs(links: DataFrame) -> DataFrame:
 
 def _candidate_groups(sketches: DataFrame) -> DataFrame:
     """set_id and candidates, a number that all sets share that might be similar; sets without any are left out."""
-    # Tokens are dealt out once, for counting and for joining the counts; a very common token's rows only stream by.
-    tokens = sketches.select("set_id", "spare", F.explode("tokens").alias("token")).repartition("token")
-    # The count names all columns: were some pruned here, Spark would make the sets and deal out the tokens a second time.
+    # Parts are dealt out once, for counting and for joining the counts; a very common part's rows only stream by.
+    parts = sketches.select("set_id", "spare", F.explode("parts").alias("part")).repartition("part")
+    # The count names all columns: were some pruned here, Spark would make the sets and deal out the parts a second time.
     rows = F.call_function("count", F.col("set_id"), F.col("spare"))
-    common = tokens.groupBy("token").agg(rows.cast("int").alias("n")).where("n > 1")
-    shared = tokens.join(common.hint("merge"), "token")
-    # Tokens that no other set has are the rarest; they need no row, only their number.
+    common = parts.groupBy("part").agg(rows.cast("int").alias("n")).where("n > 1")
+    shared = parts.join(common.hint("merge"), "part")
+    # Parts that no other set has are the rarest; they need no row, only their number.
     chosen = shared.groupBy("set_id").agg(
-        F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("n", "token"))).alias("by_rarity"))
+        F.first("spare").alias("spare"), F.sort_array(F.collect_list(F.struct("n", "part"))).alias("by_rarity"))
     left = F.size("by_rarity") - F.col("spare")
-    frequent = F.size(F.filter("by_rarity", lambda t: t["n"] > PAIRED))
-    # Similar sets share more kept tokens than are to spare. What the frequent ones can't make up for must be rare ones.
+    frequent = F.size(F.filter("by_rarity", lambda p: p["n"] > PAIRED))
+    # Similar sets share more parts than can go. What the frequent ones can't make up for must be rare ones.
     picked = chosen.where(left > 0).select(
         "set_id", F.greatest(F.col("spare") + 1 - frequent, F.lit(1)).alias("need"),
-        F.explode(F.slice("by_rarity", 1, F.greatest(left, F.size("by_rarity") - frequent))).alias("t"))
-    links = written(picked.select(F.col("set_id").alias("a"), "need", "t.token", "t.n"), "candidates")
+        F.explode(F.slice("by_rarity", 1, F.greatest(left, F.size("by_rarity") - frequent))).alias("p"))
+    links = written(picked.select(F.col("set_id").alias("a"), "need", "p.part", "p.n"), "candidates")
     frequent_ones = links.where(F.col("n") > PAIRED)
-    first = written(frequent_ones.groupBy("token").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("sets")).where("sets > 1"), "candidates")
-    found = connected_components(frequent_ones.join(first, "token").select("a", "b").unionByName(_pairs(links.where(F.col("n") <= PAIRED))))
+    first = written(frequent_ones.groupBy("part").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("sets")).where("sets > 1"), "candidates")
+    found = connected_components(frequent_ones.join(first, "part").select("a", "b").unionByName(_pairs(links.where(F.col("n") <= PAIRED))))
     roots = found.select(F.col("component").alias("set_id"), F.col("component").alias("candidates")).distinct()
     return found.select(F.col("node").alias("set_id"), F.col("component").alias("candidates")).unionByName(roots)
 
@@ -231,12 +249,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     component_id is null only where no reachable row has an id.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))  # names a row without storing the texts again
-    # Kept tokens are most of the data, so they aren't stored: reading the texts twice costs less than a table of hashes.
+    # Parts are most of the data, so they aren't stored: reading the texts twice costs less than a table of hashes.
     full = _sketches(docs, width, percent)
-    sketches = written(full.drop("tokens"), "shingles")
+    sketches = written(full.drop("parts"), "shingles")
     # Copies collapse before the shuffle, in each task.
     distinct = full.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("spare").alias("spare"), F.first("tokens").alias("tokens"))
+        F.min("spare").alias("spare"), F.first("parts").alias("parts"))
     equal = written(sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")), "distinct-sets")
     groups = written(equal.join(_candidate_groups(distinct), "set_id").select("row", "n_shingles", "candidates"), "groups")

@@ -93,6 +93,17 @@ def test_shared_passages_do_not_chain_unrelated_documents(spark):
     assert [r["rows"] for r in found.collect()] == [[39, 40]]
 
 
+def test_common_passages_do_not_chain_unrelated_documents(spark):
+    """Half of each text, made up of numbers, is passages that many others have, too; two at the end are similar."""
+    rng = random.Random(4)
+    part = lambda name, size: " ".join(f"{name}.{i}" for i in range(size))
+    texts = [" ".join([part(i, 100), *(part(f"x{n}", 20) for n in rng.sample(range(40), 6))]) for i in range(160)]
+    docs = _docs(spark, [*texts, texts[-1] + " end"]).withColumn("row", F.col("doc_id"))
+    sketches = jaccard._sketches(docs, 3, 90)
+    found = jaccard._candidate_groups(sketches).join(sketches, "set_id").groupBy("candidates").agg(F.sort_array(F.collect_set("row")).alias("rows"))
+    assert [r["rows"] for r in found.collect()] == [[159, 160]]
+
+
 def test_one_row_of_similar_ones_stays_whatever_its_id(spark):
     rows = [(None, "a text of its own"), (None, "two rows have this text"), (7, "two rows have this text"), (3, "id three twice"),
             (3, "id three twice"), (3, "but other words here"), (None, None), (9, "later"), (8, "later")]
